@@ -68,23 +68,29 @@ def model_from_rows(rows: list[dict]) -> StoredModel:
     return StoredModel(intercept, tuple(terms))
 
 
-def standardized(term: Term) -> Column:
-    return (feature(term.feature) - F.lit(term.center)) / F.lit(term.spread)
+def _value(name: str, precomputed: bool) -> Column:
+    """A feature from payment columns, or an already-built feature column."""
+    return F.col(name) if precomputed else feature(name)
 
 
-def contribution(term: Term) -> Column:
-    return standardized(term) * F.lit(term.coefficient)
+def standardized(term: Term, precomputed: bool = False) -> Column:
+    return (_value(term.feature, precomputed) - F.lit(term.center)) / F.lit(term.spread)
 
 
-def logit(model: StoredModel) -> Column:
+def contribution(term: Term, precomputed: bool = False) -> Column:
+    return standardized(term, precomputed) * F.lit(term.coefficient)
+
+
+def logit(model: StoredModel, precomputed: bool = False) -> Column:
     out = F.lit(model.intercept)
     for t in model.terms:
-        out = out + contribution(t)
+        out = out + contribution(t, precomputed)
     return out
 
 
-def probability(model: StoredModel) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit(model)))
+def probability(model: StoredModel, precomputed: bool = False) -> Column:
+    """Fraud probability; ``precomputed`` reads feature columns of a feature table."""
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit(model, precomputed)))
 
 
 def risk_score(p: Column) -> Column:
