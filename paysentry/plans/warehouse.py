@@ -131,3 +131,29 @@ def dedupe_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_labels_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_labels_extract(read_table(spark, data_dir, "payments"))
+
+
+def apply_label_updates(fact: DataFrame, fraud_labels: DataFrame) -> DataFrame:
+    """Fact rows with delivered labels applied: ``is_fraud`` and its ``label_source``.
+
+    Labels for transactions absent from the fact table are ignored. Both sides
+    are keyed by unique transaction ids, so the shuffled join has no hot key.
+    """
+    labels = fraud_labels.select("transaction_id", F.col("is_fraud").alias("__label")).dropDuplicates(
+        ["transaction_id"])
+    joined = fact.join(labels, "transaction_id", "left")
+    return joined.select(
+        *[c for c in fact.columns if c != "is_fraud"],
+        F.coalesce(F.col("__label"), F.col("is_fraud")).alias("is_fraud"),
+        F.when(F.col("__label").isNotNull(), F.lit("fraud_labels")).otherwise(F.lit("payments"))
+        .alias("label_source"))
+
+
+def apply_label_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the fact table, apply delivered labels and store the updated table."""
+    root = table_location(warehouse_root(spark), "star")
+    fact_path = write_table(fact_transactions(read_table(spark, data_dir, "payments")),
+                            table_location(root, "fact_transactions"))
+    updated = apply_label_updates(spark.read.parquet(fact_path), read_table(spark, data_dir, "fraud_labels"))
+    out_path = write_table(updated, table_location(root, "fact_transactions_labelled"))
+    return spark.read.parquet(out_path).select("transaction_id", "is_fraud", "label_source")
