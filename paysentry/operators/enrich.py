@@ -30,7 +30,7 @@ def timestamp_parts(payments: DataFrame) -> DataFrame:
     """Date, hour, day name, weekend and night flags from each timestamp."""
     ts = F.col("timestamp")
     d = F.to_date(ts)
-    return distinct_payments(payments).select(
+    return distinct_payments(payments, ["timestamp"]).select(
         "transaction_id", d.alias("date"), F.hour(ts).alias("hour_of_day"),
         day_name(d).alias("day_of_week"), weekend_flag(d).alias("is_weekend"),
         night_flag(F.hour(ts)).alias("is_night_transaction"))
@@ -44,8 +44,12 @@ def minutes_since_previous(payments: DataFrame, bucket_micros: int = MICROS_PER_
     payment; the first payment of a day takes the latest timestamp of the
     sender's previous active day from a per-(sender, day) summary.
     """
-    base = (distinct_payments(payments)
-            .select("transaction_id", "user_id", "timestamp")
+    return _minutes_since_previous(distinct_payments(payments, ["user_id", "timestamp"]),
+                                   bucket_micros)
+
+
+def _minutes_since_previous(distinct: DataFrame, bucket_micros: int) -> DataFrame:
+    base = (distinct.select("transaction_id", "user_id", "timestamp")
             .withColumn("__us", epoch_micros(F.col("timestamp")))
             .withColumn("__b", F.floor(F.col("__us") / F.lit(bucket_micros))))
     inside = Window.partitionBy("user_id", "__b").orderBy("__us", "transaction_id")
@@ -68,9 +72,12 @@ def transaction_velocity(payments: DataFrame, window_minutes: int = 60, cap: int
     into the next bucket, so a range window partitioned by (sender, bucket)
     sees every earlier payment that can fall inside the look-back span.
     """
+    return _velocity(distinct_payments(payments, ["user_id", "timestamp"]), window_minutes, cap)
+
+
+def _velocity(distinct: DataFrame, window_minutes: int, cap: int) -> DataFrame:
     span = window_minutes * MICROS_PER_MINUTE
-    base = (distinct_payments(payments)
-            .select("transaction_id", "user_id", epoch_micros(F.col("timestamp")).alias("__us"))
+    base = (distinct.select("transaction_id", "user_id", epoch_micros(F.col("timestamp")).alias("__us"))
             .withColumn("__b", F.floor(F.col("__us") / F.lit(span))))
     copies = base.select("transaction_id", "user_id", "__us", (F.col("__b") + 1).alias("__b"),
                          F.lit(False).alias("__own"))
@@ -83,14 +90,14 @@ def transaction_velocity(payments: DataFrame, window_minutes: int = 60, cap: int
 
 def amount_deviation_scores(payments: DataFrame) -> DataFrame:
     """Deviation of each amount from the sender's average value, capped at 10."""
-    return distinct_payments(payments).select(
+    return distinct_payments(payments, ["amount", "user_avg_txn_value"]).select(
         "transaction_id",
         amount_deviation(F.col("amount"), F.col("user_avg_txn_value")).alias("deviation"))
 
 
 def recurring_and_frequency(payments: DataFrame) -> DataFrame:
     """Recurring-payment flag and the sender's frequency score."""
-    return distinct_payments(payments).select(
+    return distinct_payments(payments, ["transaction_type", "user_avg_monthly_txn"]).select(
         "transaction_id",
         recurring_flag(F.col("transaction_type")).alias("recurring_payment_flag"),
         frequency_score(F.col("user_avg_monthly_txn")).alias("transaction_frequency_score"))
@@ -108,7 +115,7 @@ def _profile(payers: DataFrame) -> DataFrame:
 
 def user_snapshot(payments: DataFrame, payers: DataFrame) -> DataFrame:
     """The sender's current profile fields on each payment (null if unknown)."""
-    ids = distinct_payments(payments).select("transaction_id", "user_id")
+    ids = distinct_payments(payments, ["user_id"])
     joined = lookup_join(ids, _profile(payers), "user_id", "user_id", "left")
     return joined.select("transaction_id", *[dst for _, dst in SNAPSHOT_FIELDS])
 
@@ -119,17 +126,16 @@ def enrich_raw_payments(raw: DataFrame, payers: DataFrame) -> DataFrame:
     Uses only ``transaction_id``, ``user_id``, ``timestamp``, ``amount`` and
     ``transaction_type`` of ``raw``.
     """
-    bare = distinct_payments(raw.select("transaction_id", "user_id", "timestamp", "amount",
-                                        "transaction_type"))
+    bare = distinct_payments(raw, ["user_id", "timestamp", "amount", "transaction_type"])
     ts = F.col("timestamp")
     d = F.to_date(ts)
     calendar = bare.select(
         "transaction_id", "user_id", "amount", "transaction_type",
         d.alias("date"), F.hour(ts).alias("hour_of_day"), day_name(d).alias("day_of_week"),
         weekend_flag(d).alias("is_weekend"), night_flag(F.hour(ts)).alias("is_night_transaction"))
-    since = minutes_since_previous(bare).select(
+    since = _minutes_since_previous(bare, MICROS_PER_DAY).select(
         "transaction_id", F.col("minutes").alias("time_since_last_txn_min"))
-    velocity = transaction_velocity(bare).select(
+    velocity = _velocity(bare, 60, 4).select(
         "transaction_id", F.col("velocity").alias("transaction_velocity"))
     with_profile = lookup_join(calendar, _profile(payers), "user_id", "user_id", "left")
     out = (with_profile.join(since, "transaction_id", "left")
@@ -145,8 +151,7 @@ def enrich_raw_payments(raw: DataFrame, payers: DataFrame) -> DataFrame:
 
 def sender_profile_drift(payments: DataFrame, payers: DataFrame) -> DataFrame:
     """Payments whose stored sender snapshot differs from the current profile."""
-    stored = distinct_payments(payments).select("transaction_id", "user_id", "user_kyc_status",
-                                                "user_city_tier")
+    stored = distinct_payments(payments, ["user_id", "user_kyc_status", "user_city_tier"])
     joined = lookup_join(stored, payers.select("user_id", "kyc_status", "city_tier"),
                          "user_id", "user_id", "inner")
     kyc = ~F.col("user_kyc_status").eqNullSafe(F.col("kyc_status"))
@@ -169,8 +174,7 @@ def resolve_receiver(payments: DataFrame, payers: DataFrame, merchants: DataFram
                                             F.lit(None).cast("string").alias("receiver_category"),
                                             F.col("city_tier").alias("receiver_city_tier")))
                  .withColumn("found", F.lit(True)))
-    pays = (distinct_payments(payments)
-            .select("transaction_id", "receiver_type", "receiver_id")
+    pays = (distinct_payments(payments, ["receiver_type", "receiver_id"])
             .withColumn("__rkey", F.when(F.col("receiver_type").isin("Merchant", "User"), key)))
     joined = lookup_join(pays, receivers, "__rkey", "rkey", "left")
     return joined.select("transaction_id", "receiver_type", "receiver_id", "receiver_name",

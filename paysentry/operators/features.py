@@ -48,7 +48,7 @@ def known_sender_payments(payments: DataFrame, payers: DataFrame,
                           extra: list[str] | None = None) -> DataFrame:
     """Distinct payments of known payers, with the payer's ``is_high_risk_user``."""
     cols = list(dict.fromkeys(SOURCE_COLUMNS + (extra or [])))
-    pays = distinct_payments(payments).select(*cols)
+    pays = distinct_payments(payments, cols).select(*cols)
     return lookup_join(pays, payers.select("user_id", "is_high_risk_user"), "user_id", "user_id",
                        "inner")
 

@@ -41,7 +41,7 @@ def approx_distinct_senders(payments: DataFrame, rsd: float = 0.01) -> DataFrame
 def approx_amount_quantiles(payments: DataFrame, merchants: DataFrame,
                             accuracy: int = ACCURACY) -> DataFrame:
     """Exact count and approximate median, p90 and p99 of amount per merchant category."""
-    pays = distinct_payments(payments).select("receiver_id", "amount")
+    pays = distinct_payments(payments, ["receiver_id", "amount"])
     joined = lookup_join(pays, merchants.select("merchant_id", "merchant_category"),
                          "receiver_id", "merchant_id", "inner")
     agg = joined.groupBy("merchant_category").agg(

@@ -46,19 +46,25 @@ def holdout_figures(holdout: DataFrame, p_col: str = "probability") -> dict:
             "f1": metrics["f1"], "roc_auc": auc}
 
 
-def holdout_evaluation(features: DataFrame) -> DataFrame:
-    """Honest holdout figures of the logistic model (scaler and model from training rows)."""
+def holdout_probabilities(features: DataFrame) -> DataFrame:
+    """Logistic-model probabilities of the holdout rows (scaler and model from training rows)."""
     model, _ = md.fit_logistic(features.where(F.col("split") == "train"))
-    figures = holdout_figures(logistic_probabilities(model, features.where(F.col("split") == "test")))
+    return logistic_probabilities(model, features.where(F.col("split") == "test"))
+
+
+def holdout_evaluation(features: DataFrame, holdout: DataFrame | None = None) -> DataFrame:
+    """Honest holdout figures of the logistic model (scaler and model from training rows)."""
+    holdout = holdout if holdout is not None else holdout_probabilities(features)
+    figures = holdout_figures(holdout)
     return features.sparkSession.createDataFrame(
         [(figures["threshold"], figures["precision"], figures["recall"], figures["f1"],
           figures["roc_auc"])],
         "threshold double, precision double, recall double, f1 double, roc_auc double")
 
 
-def holdout_catch_rates(features: DataFrame) -> DataFrame:
-    model, _ = md.fit_logistic(features.where(F.col("split") == "train"))
-    holdout = logistic_probabilities(model, features.where(F.col("split") == "test"))
+def holdout_catch_rates(features: DataFrame, holdout: DataFrame | None = None) -> DataFrame:
+    """Catch rate per review share over the logistic model's holdout probabilities."""
+    holdout = holdout if holdout is not None else holdout_probabilities(features)
     return ev.catch_rate_report(ev.probability_histogram(holdout, "probability").persist())
 
 
@@ -122,8 +128,9 @@ def risk_scoring(payments: DataFrame, payers: DataFrame, risk_model: DataFrame,
     ``risk_scores`` table and a five-row sample of High-tier payments.
     """
     features = split_features(payments, payers)
-    holdout = holdout_evaluation(features)
-    catch = holdout_catch_rates(features)
+    probs = holdout_probabilities(features).persist()
+    holdout = holdout_evaluation(features, probs)
+    catch = holdout_catch_rates(features, probs)
     production, _ = md.fit_logistic(features)
     model = with_phrases(production, stored_phrases(risk_model))
     scored = score(known_sender_payments(payments, payers), model)

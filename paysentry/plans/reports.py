@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paysentry.functions.columns import (day_name, pct, round_half_up, weekday_number)
 from paysentry.operators.dedupe import distinct_payments
 from paysentry.operators.joins import lookup_join
-from paysentry.operators.ordering import linear_percentiles
+from paysentry.operators.ordering import grouped_linear_percentiles
 from paysentry.sources.tables import read_table
 
 MONEY = "decimal(20,2)"
@@ -26,7 +26,7 @@ def money_sum(col: str) -> F.Column:
 
 
 def _per_receiver(payments: DataFrame) -> DataFrame:
-    return (distinct_payments(payments)
+    return (distinct_payments(payments, ["receiver_id", "is_fraud"])
             .where(F.col("receiver_id").isNotNull())
             .groupBy("receiver_id")
             .agg(F.count(F.lit(1)).alias("txns"), F.sum("is_fraud").alias("frauds")))
@@ -81,14 +81,14 @@ def merchant_fraud_leaders(payments: DataFrame, merchants: DataFrame, limit: int
 
 def label_distribution(payments: DataFrame) -> DataFrame:
     """Payments per fraud label, largest first."""
-    return (distinct_payments(payments).where(F.col("is_fraud").isNotNull())
+    return (distinct_payments(payments, ["is_fraud"]).where(F.col("is_fraud").isNotNull())
             .groupBy("is_fraud").agg(F.count(F.lit(1)).alias("txns"))
             .orderBy(F.desc("txns"), "is_fraud"))
 
 
 def fraud_rate(payments: DataFrame) -> DataFrame:
     """Overall fraud rate of the de-duplicated payment log."""
-    return (distinct_payments(payments)
+    return (distinct_payments(payments, ["is_fraud"])
             .agg(F.count(F.lit(1)).alias("txns"),
                  F.count_if(F.col("is_fraud") == 1).alias("frauds"))
             .select("txns", "frauds", pct(F.col("frauds"), F.col("txns")).alias("fraud_rate_pct")))
@@ -108,7 +108,8 @@ def fraud_rate_breakdowns(payments: DataFrame, columns: list[str] | None = None)
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("breakdown"), F.col(c).cast("string").alias("value"))
         for c in columns]))
-    expanded = distinct_payments(payments).select(pairs.alias("kv"), "is_fraud")
+    expanded = distinct_payments(payments, columns + ["is_fraud"]).select(
+        pairs.alias("kv"), "is_fraud")
     return (expanded.select("kv.breakdown", "kv.value", "is_fraud")
             .where(F.col("value").isNotNull())
             .groupBy("breakdown", "value")
@@ -118,7 +119,8 @@ def fraud_rate_breakdowns(payments: DataFrame, columns: list[str] | None = None)
 
 def app_ranking(payments: DataFrame) -> DataFrame:
     """Payment apps ranked by fraud rate, highest first (ties by name)."""
-    rates = (distinct_payments(payments).where(F.col("payment_app").isNotNull())
+    rates = (distinct_payments(payments, ["payment_app", "is_fraud"])
+             .where(F.col("payment_app").isNotNull())
              .groupBy("payment_app")
              .agg(F.count(F.lit(1)).alias("txns"), F.sum("is_fraud").alias("f"))
              .select("payment_app", "txns", pct(F.col("f"), F.col("txns")).alias("fraud_rate_pct")))
@@ -127,29 +129,31 @@ def app_ranking(payments: DataFrame) -> DataFrame:
     return rates.withColumn("rank", F.row_number().over(order).cast("int")).orderBy("rank")
 
 
-def amount_box_stats(payments: DataFrame, whisker: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers and outlier counts of amount per fraud label.
+def amount_fences(payments: DataFrame, whisker: float = 1.5) -> tuple[DataFrame, DataFrame]:
+    """(amounts, fences): distinct (is_fraud, amount) rows and one row of quartiles and fences per label.
 
-    Quartiles are exact and come from an amount histogram per label, ranked
-    in parallel buckets; whiskers and outliers then take one more aggregate.
+    Quartiles are exact and come from an amount histogram per label, ranked in
+    parallel buckets. The fences table has one row per label, a bounded size.
     """
-    amounts = distinct_payments(payments).select("is_fraud", "amount").where(
+    amounts = distinct_payments(payments, ["is_fraud", "amount"]).where(
         F.col("amount").isNotNull() & F.col("is_fraud").isNotNull())
     hist = amounts.groupBy("is_fraud", "amount").agg(F.count(F.lit(1)).alias("n")).persist()
-    labels = [r["is_fraud"] for r in hist.select("is_fraud").distinct().collect()]
+    quartiles = grouped_linear_percentiles(hist, "is_fraud", "amount", "n", [0.25, 0.5, 0.75])
+    hist.unpersist()
     bounds = []
-    for label in sorted(labels):
-        q = linear_percentiles(hist.where(F.col("is_fraud") == label).drop("is_fraud"),
-                               "amount", "n", [0.25, 0.5, 0.75])
+    for label, q in sorted(quartiles.items()):
         iqr = q[0.75] - q[0.25]
         bounds.append((label, q[0.25], q[0.5], q[0.75], q[0.25] - whisker * iqr,
                        q[0.75] + whisker * iqr))
-    hist.unpersist()
-    spark = payments.sparkSession
-    limits = spark.createDataFrame(
+    fences = payments.sparkSession.createDataFrame(
         bounds, "is_fraud int, q1 double, median double, q3 double, lo double, hi double")
-    # `limits` has one row per label (two rows), so broadcasting it is bounded.
-    joined = amounts.join(F.broadcast(limits), "is_fraud")
+    return amounts, fences
+
+
+def amount_box_stats(payments: DataFrame, whisker: float = 1.5) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of amount per fraud label."""
+    amounts, fences = amount_fences(payments, whisker)
+    joined = amounts.join(F.broadcast(fences), "is_fraud")
     return (joined.groupBy("is_fraud", "q1", "median", "q3")
             .agg(F.min(F.when(F.col("amount") >= F.col("lo"), F.col("amount"))).alias("lower_whisker"),
                  F.max(F.when(F.col("amount") <= F.col("hi"), F.col("amount"))).alias("upper_whisker"),
@@ -158,9 +162,18 @@ def amount_box_stats(payments: DataFrame, whisker: float = 1.5) -> DataFrame:
             .select("is_fraud", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"))
 
 
+def amount_outliers(payments: DataFrame, whisker: float = 1.5) -> DataFrame:
+    """The payments a box plot would hide: amount beyond 1.5 IQR of its label's box."""
+    amounts, fences = amount_fences(payments, whisker)
+    joined = amounts.join(F.broadcast(fences), "is_fraud")
+    return joined.where((F.col("amount") < F.col("lo")) | (F.col("amount") > F.col("hi"))).select(
+        "transaction_id", "is_fraud", "amount", F.col("lo").alias("lower_fence"),
+        F.col("hi").alias("upper_fence"))
+
+
 def fraud_trend(payments: DataFrame) -> DataFrame:
     """Monthly payments, frauds and fraud rate, by each payment's own date."""
-    return (distinct_payments(payments).where(F.col("date").isNotNull())
+    return (distinct_payments(payments, ["date", "is_fraud"]).where(F.col("date").isNotNull())
             .groupBy(F.trunc("date", "month").alias("month_start"))
             .agg(F.count(F.lit(1)).alias("txns"), F.sum("is_fraud").cast("bigint").alias("fraud_txns"))
             .select("month_start", "txns", "fraud_txns",
@@ -170,7 +183,7 @@ def fraud_trend(payments: DataFrame) -> DataFrame:
 
 def fraud_by_weekday(payments: DataFrame) -> DataFrame:
     """Fraud rate per weekday (1 = Monday) in calendar order, from the date."""
-    return (distinct_payments(payments).where(F.col("date").isNotNull())
+    return (distinct_payments(payments, ["date", "is_fraud"]).where(F.col("date").isNotNull())
             .groupBy(weekday_number(F.col("date")).alias("weekday_no"),
                      day_name(F.col("date")).alias("day_of_week"))
             .agg(F.count(F.lit(1)).alias("txns"), F.sum("is_fraud").cast("bigint").alias("fraud_txns"))
@@ -181,7 +194,8 @@ def fraud_by_weekday(payments: DataFrame) -> DataFrame:
 
 def fraud_by_weekday_hour(payments: DataFrame) -> DataFrame:
     """Fraud rate per weekday and hour of day: the heat-map table."""
-    return (distinct_payments(payments).where(F.col("date").isNotNull())
+    return (distinct_payments(payments, ["date", "hour_of_day", "is_fraud"])
+            .where(F.col("date").isNotNull())
             .groupBy(weekday_number(F.col("date")).alias("weekday_no"), "hour_of_day")
             .agg(F.count(F.lit(1)).alias("txns"), F.sum("is_fraud").cast("bigint").alias("fraud_txns"))
             .select("weekday_no", "hour_of_day", "txns", "fraud_txns",
@@ -191,7 +205,8 @@ def fraud_by_weekday_hour(payments: DataFrame) -> DataFrame:
 
 def sender_activity_summary(payments: DataFrame) -> DataFrame:
     """Per sender: payments, frauds, money sent, first and last payment, night payments."""
-    return (distinct_payments(payments)
+    return (distinct_payments(payments, ["user_id", "is_fraud", "amount", "timestamp",
+                                         "is_night_transaction"])
             .groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("txns"),
                  F.sum("is_fraud").cast("bigint").alias("frauds"),
@@ -244,6 +259,10 @@ def amount_box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return amount_box_stats(read_table(spark, data_dir, "payments"))
 
 
+def amount_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return amount_outliers(read_table(spark, data_dir, "payments"))
+
+
 def fraud_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_trend(read_table(spark, data_dir, "payments"))
 

@@ -153,11 +153,11 @@ def class_weights(rows: DataFrame) -> DataFrame:
 
 
 def pr_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.pr_curve(_histogram(spark, data_dir))
+    return ev.pr_curve(_histogram(spark, data_dir).persist())
 
 
 def best_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.best_threshold(ev.pr_curve(_histogram(spark, data_dir)))
+    return ev.best_threshold(ev.pr_curve(_histogram(spark, data_dir).persist()))
 
 
 def classification_metrics_job(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -166,7 +166,7 @@ def classification_metrics_job(spark: SparkSession, data_dir: str, threshold: fl
 
 
 def roc_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.roc_auc(_histogram(spark, data_dir))
+    return ev.roc_auc(_histogram(spark, data_dir).persist())
 
 
 def score_cutoffs_job(spark: SparkSession, data_dir: str) -> DataFrame:

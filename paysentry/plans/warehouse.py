@@ -22,7 +22,8 @@ from paysentry.sources.warehouse import table_location, write_table
 
 def fact_transactions(payments: DataFrame) -> DataFrame:
     """Slim fact table: four keys and eight measures per distinct payment."""
-    return (distinct_payments(payments)
+    sources = [c for c in FACT_COLUMNS if c != "date_id"] + ["date"]
+    return (distinct_payments(payments, sources)
             .withColumn("date_id", date_key(F.col("date")))
             .select(*FACT_COLUMNS))
 
@@ -49,7 +50,7 @@ def dim_merchants(merchants: DataFrame) -> DataFrame:
 
 def fraud_labels_extract(payments: DataFrame) -> DataFrame:
     """Eleven-column label extract, one row per distinct payment."""
-    return distinct_payments(payments).select(*LABEL_COLUMNS)
+    return distinct_payments(payments, LABEL_COLUMNS).select(*LABEL_COLUMNS)
 
 
 def build_star_schema(payments: DataFrame, payers: DataFrame, merchants: DataFrame,
