@@ -45,10 +45,19 @@ class StoredModel:
         return [t.feature for t in self.terms]
 
 
+MAX_MODEL_ROWS = 10_000
+
+
 def load_model(risk_model: DataFrame) -> StoredModel:
-    """Read a model table (a few rows) into a :class:`StoredModel`."""
+    """Read a model table (one row per term, a few rows) into a :class:`StoredModel`.
+
+    The table is checked against ``MAX_MODEL_ROWS`` before it reaches the
+    driver; a larger table is refused rather than cut.
+    """
     rows = risk_model.select("feature", "position", "center", "spread", "coefficient",
-                             "reason_phrase").limit(10_000).collect()
+                             "reason_phrase").limit(MAX_MODEL_ROWS + 1).collect()
+    if len(rows) > MAX_MODEL_ROWS:
+        raise ValueError(f"the model table has more than {MAX_MODEL_ROWS} rows")
     return model_from_rows([r.asDict() for r in rows])
 
 
