@@ -48,8 +48,9 @@ def minutes_since_previous(payments: DataFrame, bucket_micros: int = MICROS_PER_
                                    bucket_micros)
 
 
-def _minutes_since_previous(distinct: DataFrame, bucket_micros: int) -> DataFrame:
-    base = (distinct.select("transaction_id", "user_id", "timestamp")
+def _minutes_since_previous(distinct: DataFrame, bucket_micros: int,
+                            keep: tuple[str, ...] = ()) -> DataFrame:
+    base = (distinct.select("transaction_id", "user_id", "timestamp", *keep)
             .withColumn("__us", epoch_micros(F.col("timestamp")))
             .withColumn("__b", F.floor(F.col("__us") / F.lit(bucket_micros))))
     inside = Window.partitionBy("user_id", "__b").orderBy("__us", "transaction_id")
@@ -62,7 +63,38 @@ def _minutes_since_previous(distinct: DataFrame, bucket_micros: int) -> DataFram
     prev = F.coalesce(F.col("__prev"), F.col("__carry"))
     return joined.select(
         "transaction_id", "user_id",
-        ((F.col("__us") - prev).cast("double") / F.lit(float(MICROS_PER_MINUTE))).alias("minutes"))
+        ((F.col("__us") - prev).cast("double") / F.lit(float(MICROS_PER_MINUTE))).alias("minutes"),
+        *keep)
+
+
+def sender_velocity_profile(payments: DataFrame, quick_minutes: float = 60.0,
+                            bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+    """Per sender: how often a payment follows the previous one within ``quick_minutes``.
+
+    Gaps come from :func:`minutes_since_previous` (same order and bucketing, so
+    a bulk sender is spread over many tasks); the per-sender aggregate is then
+    combined map-side before its shuffle. A repeat is a payment with an earlier
+    one by the same sender; a quick repeat has a gap of at most
+    ``quick_minutes``. Payments without a sender are left out.
+    """
+    distinct = distinct_payments(payments, ["user_id", "timestamp", "is_fraud"]).where(
+        F.col("user_id").isNotNull())
+    gaps = _minutes_since_previous(distinct, bucket_micros, keep=("is_fraud",))
+    repeat = F.col("minutes").isNotNull()
+    quick = repeat & (F.col("minutes") <= F.lit(float(quick_minutes)))
+    per_sender = gaps.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("txns"),
+        F.count_if(repeat).alias("repeat_txns"),
+        F.count_if(quick).alias("quick_repeats"),
+        F.avg("minutes").alias("avg_gap_minutes"),
+        F.min("minutes").alias("min_gap_minutes"),
+        F.count_if(F.col("is_fraud") == 1).alias("frauds"),
+        F.count_if(quick & (F.col("is_fraud") == 1)).alias("quick_repeat_frauds"))
+    return per_sender.select(
+        "user_id", "txns", "repeat_txns", "quick_repeats",
+        F.try_divide(F.col("quick_repeats").cast("double"), F.col("repeat_txns").cast("double"))
+        .alias("quick_repeat_share"),
+        "avg_gap_minutes", "min_gap_minutes", "frauds", "quick_repeat_frauds")
 
 
 def transaction_velocity(payments: DataFrame, window_minutes: int = 60, cap: int = 4) -> DataFrame:

@@ -151,6 +151,35 @@ def cost_benefit(hist: DataFrame, shares: list[int] | None = None, loss_per_frau
     return out.withColumn("net_savings", F.col("prevented_loss") - F.col("review_cost")).orderBy("top_pct")
 
 
+def threshold_cost_curve(hist: DataFrame, loss_per_fraud: float = 8000.0, review_cost: float = 25.0,
+                         volume: float = 50000.0) -> DataFrame:
+    """Net savings of flagging ``p >= threshold``, for every distinct ``p``.
+
+    The economics of :func:`cost_benefit`, with the review share taken from
+    the rows each threshold flags instead of five fixed shares:
+    prevented = volume * fraud_rate * catch_rate * loss and
+    cost = volume * flagged share * review cost.
+    """
+    cum = running_totals(hist, "p", ["n", "pos"])
+    flagged = F.col("n_total") - F.col("n_before")
+    caught = F.col("pos_total") - F.col("pos_before")
+    share = F.try_divide(flagged.cast("double"), F.col("n_total").cast("double"))
+    catch = F.try_divide(caught.cast("double"), F.col("pos_total").cast("double"))
+    rate = F.try_divide(F.col("pos_total").cast("double"), F.col("n_total").cast("double"))
+    prevented = F.lit(volume) * rate * catch * F.lit(loss_per_fraud)
+    cost = F.lit(volume) * share * F.lit(review_cost)
+    return cum.select(F.col("p").alias("threshold"), flagged.cast("bigint").alias("flagged"),
+                      caught.cast("bigint").alias("frauds_caught"), share.alias("review_share"),
+                      catch.alias("catch_rate"), prevented.alias("prevented_loss"),
+                      cost.alias("review_cost"), (prevented - cost).alias("net_savings"))
+
+
+def cost_optimal_threshold(curve: DataFrame) -> DataFrame:
+    """The curve row with the greatest net savings; ties go to the highest threshold (less review)."""
+    return curve.where(F.col("net_savings").isNotNull()).orderBy(
+        F.desc("net_savings"), F.desc("threshold")).limit(1)
+
+
 def threshold_predict(scored: DataFrame, threshold: float = 0.5, p_col: str = "p") -> DataFrame:
     """Prediction 1 when ``p >= threshold`` (the threshold itself predicts 1)."""
     return scored.select("transaction_id", F.col(p_col).alias("p"),

@@ -22,6 +22,10 @@ def time_since_last_txn_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.minutes_since_previous(*_t(spark, data_dir, "payments"))
 
 
+def sender_velocity_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.sender_velocity_profile(*_t(spark, data_dir, "payments"))
+
+
 def transaction_velocity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.transaction_velocity(*_t(spark, data_dir, "payments"))
 

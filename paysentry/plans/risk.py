@@ -188,6 +188,14 @@ def cost_benefit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.cost_benefit(_histogram(spark, data_dir).persist())
 
 
+def threshold_cost_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.threshold_cost_curve(_histogram(spark, data_dir))
+
+
+def cost_optimal_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.cost_optimal_threshold(ev.threshold_cost_curve(_histogram(spark, data_dir)))
+
+
 def threshold_predict_job(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     scored, _ = _inputs(spark, data_dir)
     return ev.threshold_predict(scored, threshold)

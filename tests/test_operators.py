@@ -210,3 +210,46 @@ def test_pr_curve_is_partitioning_independent(spark, parts):
     for t, (flagged, tp) in curve.items():
         assert flagged == sum(1 for p, _ in rows if p >= t)
         assert tp == sum(y for p, y in rows if p >= t)
+
+
+def test_sender_velocity_profile_counts_gaps_across_bucket_edges(spark):
+    t0 = dt.datetime(2024, 3, 1, 23, 30, 0)
+    rows = [
+        ("T1", "U1", t0, 10.0, 0),
+        ("T2", "U1", t0 + dt.timedelta(minutes=60), 10.0, 1),      # next day, exactly 60 min later
+        ("T2", "U1", t0 + dt.timedelta(minutes=60), 10.0, 1),      # delivered twice
+        ("T3", "U1", t0 + dt.timedelta(minutes=60), 10.0, 0),      # same instant as T2
+        ("T4", "U1", t0 + dt.timedelta(minutes=181), 10.0, 1),     # 121 min gap: not quick
+        ("T5", "U2", t0, 10.0, 1),                                 # single payment, no gap
+        ("T6", None, t0, 10.0, 1),                                 # no sender: left out
+    ]
+    df = payments_frame(spark, rows)
+    got = {r["user_id"]: r.asDict() for r in enrich.sender_velocity_profile(df).collect()}
+    assert set(got) == {"U1", "U2"}
+    u1 = got["U1"]
+    assert (u1["txns"], u1["repeat_txns"], u1["quick_repeats"]) == (4, 3, 2)
+    assert u1["quick_repeat_share"] == pytest.approx(2 / 3)
+    assert u1["avg_gap_minutes"] == pytest.approx((60 + 0 + 121) / 3)
+    assert u1["min_gap_minutes"] == 0.0
+    assert (u1["frauds"], u1["quick_repeat_frauds"]) == (2, 1)
+    u2 = got["U2"]
+    assert (u2["txns"], u2["repeat_txns"], u2["quick_repeats"], u2["frauds"]) == (1, 0, 0, 1)
+    assert u2["quick_repeat_share"] is None and u2["avg_gap_minutes"] is None
+
+
+def test_threshold_cost_curve_matches_brute_force(spark):
+    rng = random.Random(3)
+    rows = [(round(rng.random(), 2), int(rng.random() < 0.1)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "p double, is_fraud int")
+    curve = evaluation.threshold_cost_curve(evaluation.probability_histogram(df)).collect()
+    n, frauds = len(rows), sum(y for _, y in rows)
+    assert len(curve) == len({p for p, _ in rows})
+    for r in curve:
+        flagged = sum(1 for p, _ in rows if p >= r["threshold"])
+        caught = sum(y for p, y in rows if p >= r["threshold"])
+        expected = 50000 * (frauds / n) * (caught / frauds) * 8000 - 50000 * (flagged / n) * 25
+        assert (r["flagged"], r["frauds_caught"]) == (flagged, caught)
+        assert r["net_savings"] == pytest.approx(expected)
+    best = evaluation.cost_optimal_threshold(
+        evaluation.threshold_cost_curve(evaluation.probability_histogram(df))).first()
+    assert best["net_savings"] == pytest.approx(max(r["net_savings"] for r in curve))
