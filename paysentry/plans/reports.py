@@ -56,6 +56,40 @@ def top_merchant_segments(payments: DataFrame, merchants: DataFrame, limit: int
             .limit(limit))
 
 
+def merchant_daily_fraud_counts(payments: DataFrame, merchants: DataFrame, baseline_days: int = 7,
+                                factor: float = 2.0, min_frauds: int = 3) -> DataFrame:
+    """Per merchant and day: payments, frauds and the merchant's trailing baseline.
+
+    The baseline is the ``baseline_days`` calendar days before each day (the
+    day itself excluded). ``alert`` marks a day with at least ``min_frauds``
+    frauds whose fraud rate exceeds ``factor`` times the baseline rate, or
+    that has no baseline payments at all. Payments are counted per (receiver,
+    day) before anything else, so a hot merchant collapses map-side, and the
+    baseline window holds one row per active day of one merchant.
+    """
+    daily = (distinct_payments(payments, ["receiver_id", "date", "is_fraud"])
+             .where(F.col("receiver_id").isNotNull() & F.col("date").isNotNull())
+             .groupBy("receiver_id", "date")
+             .agg(F.count(F.lit(1)).alias("txns"),
+                  F.coalesce(F.sum("is_fraud"), F.lit(0)).cast("bigint").alias("frauds")))
+    known = lookup_join(daily, merchants.select("merchant_id"), "receiver_id", "merchant_id",
+                        "left_semi")
+    before = (Window.partitionBy("receiver_id").orderBy(F.unix_date(F.col("date")))
+              .rangeBetween(-baseline_days, -1))
+    with_base = known.select(
+        "receiver_id", "date", "txns", "frauds",
+        F.coalesce(F.sum("txns").over(before), F.lit(0)).cast("bigint").alias("baseline_txns"),
+        F.coalesce(F.sum("frauds").over(before), F.lit(0)).cast("bigint").alias("baseline_frauds"))
+    jump = (F.col("frauds").cast("double") * F.col("baseline_txns")
+            > F.lit(float(factor)) * F.col("baseline_frauds") * F.col("txns"))
+    return with_base.select(
+        F.col("receiver_id").alias("merchant_id"), "date", F.col("txns").cast("bigint").alias("txns"),
+        "frauds", round_half_up(pct(F.col("frauds"), F.col("txns")), 2).alias("fraud_rate_pct"),
+        "baseline_txns", "baseline_frauds",
+        round_half_up(pct(F.col("baseline_frauds"), F.col("baseline_txns")), 2).alias("baseline_rate_pct"),
+        ((F.col("frauds") >= F.lit(min_frauds)) & ((F.col("baseline_txns") == 0) | jump)).alias("alert"))
+
+
 def fraud_by_category(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """Fraud rate per merchant category, with the counts behind it."""
     per_merchant = lookup_join(_per_receiver(payments),
@@ -234,6 +268,11 @@ def fraud_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "merchants"))
 
 
+def merchant_daily_fraud_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_daily_fraud_counts(read_table(spark, data_dir, "payments"),
+                                       read_table(spark, data_dir, "merchants"))
+
+
 def merchant_fraud_leaders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchant_fraud_leaders(read_table(spark, data_dir, "payments"),
                                   read_table(spark, data_dir, "merchants"))

@@ -253,3 +253,22 @@ def test_threshold_cost_curve_matches_brute_force(spark):
     best = evaluation.cost_optimal_threshold(
         evaluation.threshold_cost_curve(evaluation.probability_histogram(df))).first()
     assert best["net_savings"] == pytest.approx(max(r["net_savings"] for r in curve))
+
+
+def test_merchant_daily_baseline_window_edges(spark):
+    from paysentry.plans import reports
+
+    day = dt.datetime(2024, 5, 20, 12, 0, 0)
+    rows = [("A1", "U1", day - dt.timedelta(days=8), 10.0, 1),    # outside the 7-day baseline
+            ("A2", "U1", day - dt.timedelta(days=7), 10.0, 0),    # first baseline day
+            ("A3", "U1", day - dt.timedelta(days=1), 10.0, 0)]    # last baseline day
+    rows += [(f"B{i}", "U2", day, 10.0, 1 if i < 3 else 0) for i in range(4)]
+    merchants = spark.createDataFrame([("MRC000000001",)], "merchant_id string")
+    got = {r["date"]: r for r in
+           reports.merchant_daily_fraud_counts(payments_frame(spark, rows), merchants).collect()}
+    today = got[day.date()]
+    assert (today["txns"], today["frauds"]) == (4, 3)
+    assert (today["baseline_txns"], today["baseline_frauds"]) == (2, 0)
+    assert today["alert"] is True
+    first = got[(day - dt.timedelta(days=8)).date()]
+    assert (first["baseline_txns"], first["alert"]) == (0, False)
