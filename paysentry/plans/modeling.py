@@ -15,6 +15,7 @@ from paysentry.functions.columns import round_half_even
 from paysentry.operators import evaluation as ev
 from paysentry.operators import models as md
 from paysentry.operators.features import MODEL_FEATURES, feature_matrix, known_sender_payments
+from paysentry.operators.results import bounded_result
 from paysentry.operators.scoring import StoredModel, Term, load_model, probability, score
 from paysentry.plans.risk import risk_scores_table
 from paysentry.session import checkpoint_root, warehouse_root
@@ -63,9 +64,10 @@ def holdout_evaluation(features: DataFrame, holdout: DataFrame | None = None) ->
 
 
 def holdout_catch_rates(features: DataFrame, holdout: DataFrame | None = None) -> DataFrame:
-    """Catch rate per review share over the logistic model's holdout probabilities."""
+    """Catch rate per review share over the logistic model's holdout probabilities (five rows)."""
     holdout = holdout if holdout is not None else holdout_probabilities(features)
-    return ev.catch_rate_report(ev.probability_histogram(holdout, "probability").persist())
+    hist = ev.probability_histogram(holdout, "probability").persist()
+    return bounded_result(ev.catch_rate_report(hist), hist)
 
 
 def model_comparison(features: DataFrame) -> DataFrame:
@@ -131,7 +133,9 @@ def risk_scoring(payments: DataFrame, payers: DataFrame, risk_model: DataFrame,
     probs = holdout_probabilities(features).persist()
     holdout = holdout_evaluation(features, probs)
     catch = holdout_catch_rates(features, probs)
+    probs.unpersist()
     production, _ = md.fit_logistic(features)
+    features.unpersist()
     model = with_phrases(production, stored_phrases(risk_model))
     scored = score(known_sender_payments(payments, payers), model)
     write_table(risk_scores_table(scored), path)
@@ -180,21 +184,31 @@ def train_boosted_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_evaluation(split_features(*_pay(spark, data_dir)))
+    features = split_features(*_pay(spark, data_dir))
+    out = holdout_evaluation(features)
+    features.unpersist()
+    return out
 
 
 def holdout_catch_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_catch_rates(split_features(*_pay(spark, data_dir)))
+    features = split_features(*_pay(spark, data_dir))
+    return bounded_result(holdout_catch_rates(features), features)
 
 
 def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    return model_comparison(split_features(*_pay(spark, data_dir)))
+    features = split_features(*_pay(spark, data_dir))
+    out = model_comparison(features)
+    features.unpersist()
+    return out
 
 
 def best_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    return best_model(model_comparison(split_features(*_pay(spark, data_dir))))
+    features = split_features(*_pay(spark, data_dir))
+    out = best_model(model_comparison(features))
+    features.unpersist()
+    return out
 
 
 def production_model_export_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from paysentry.functions.columns import pct
 from paysentry.operators import evaluation as ev
 from paysentry.operators.features import feature_matrix, known_sender_payments
 from paysentry.operators.joins import lookup_join
+from paysentry.operators.results import bounded_result
 from paysentry.operators.scoring import (StoredModel, load_model, score, score_ranks,
                                          standardized, contribution, top_positive, with_tiers)
 from paysentry.plans.reports import money_sum
@@ -157,7 +158,8 @@ def pr_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.best_threshold(ev.pr_curve(_histogram(spark, data_dir).persist()))
+    hist = _histogram(spark, data_dir).persist()
+    return bounded_result(ev.best_threshold(ev.pr_curve(hist)), hist)
 
 
 def classification_metrics_job(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -166,7 +168,8 @@ def classification_metrics_job(spark: SparkSession, data_dir: str, threshold: fl
 
 
 def roc_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.roc_auc(_histogram(spark, data_dir).persist())
+    hist = _histogram(spark, data_dir).persist()
+    return bounded_result(ev.roc_auc(hist), hist)
 
 
 def score_cutoffs_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,15 +180,18 @@ def score_cutoffs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catch_rate_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.catch_rate_report(_histogram(spark, data_dir).persist())
+    hist = _histogram(spark, data_dir).persist()
+    return bounded_result(ev.catch_rate_report(hist), hist)
 
 
 def lift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.lift_report(_histogram(spark, data_dir).persist())
+    hist = _histogram(spark, data_dir).persist()
+    return bounded_result(ev.lift_report(hist), hist)
 
 
 def cost_benefit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.cost_benefit(_histogram(spark, data_dir).persist())
+    hist = _histogram(spark, data_dir).persist()
+    return bounded_result(ev.cost_benefit(hist), hist)
 
 
 def threshold_cost_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +199,8 @@ def threshold_cost_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_optimal_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.cost_optimal_threshold(ev.threshold_cost_curve(_histogram(spark, data_dir)))
+    hist = _histogram(spark, data_dir).persist()
+    return bounded_result(ev.cost_optimal_threshold(ev.threshold_cost_curve(hist)), hist)
 
 
 def threshold_predict_job(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
