@@ -15,6 +15,7 @@ from paysentry.functions.columns import (day_name, pct, round_half_up, weekday_n
 from paysentry.operators.dedupe import distinct_payments
 from paysentry.operators.joins import lookup_join
 from paysentry.operators.ordering import grouped_linear_percentiles
+from paysentry.operators.results import bounded_result
 from paysentry.sources.tables import read_table
 
 MONEY = "decimal(20,2)"
@@ -163,37 +164,55 @@ def app_ranking(payments: DataFrame) -> DataFrame:
     return rates.withColumn("rank", F.row_number().over(order).cast("int")).orderBy("rank")
 
 
-def amount_fences(payments: DataFrame, whisker: float = 1.5) -> tuple[DataFrame, DataFrame]:
-    """(amounts, fences): distinct (is_fraud, amount) rows and one row of quartiles and fences per label.
-
-    Quartiles are exact and come from an amount histogram per label, ranked in
-    parallel buckets. The fences table has one row per label, a bounded size.
-    """
+def _amount_histogram(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(amounts, hist): distinct (is_fraud, amount) payments and their per-label amount histogram."""
     amounts = distinct_payments(payments, ["is_fraud", "amount"]).where(
         F.col("amount").isNotNull() & F.col("is_fraud").isNotNull())
-    hist = amounts.groupBy("is_fraud", "amount").agg(F.count(F.lit(1)).alias("n")).persist()
+    return amounts, amounts.groupBy("is_fraud", "amount").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _fences(hist: DataFrame, whisker: float) -> DataFrame:
+    """One row of quartiles and fences per label (a bounded table), from the amount histogram."""
     quartiles = grouped_linear_percentiles(hist, "is_fraud", "amount", "n", [0.25, 0.5, 0.75])
-    hist.unpersist()
     bounds = []
     for label, q in sorted(quartiles.items()):
         iqr = q[0.75] - q[0.25]
         bounds.append((label, q[0.25], q[0.5], q[0.75], q[0.25] - whisker * iqr,
                        q[0.75] + whisker * iqr))
-    fences = payments.sparkSession.createDataFrame(
+    return hist.sparkSession.createDataFrame(
         bounds, "is_fraud int, q1 double, median double, q3 double, lo double, hi double")
+
+
+def amount_fences(payments: DataFrame, whisker: float = 1.5) -> tuple[DataFrame, DataFrame]:
+    """(amounts, fences): distinct (is_fraud, amount) rows and one row of quartiles and fences per label.
+
+    Quartiles are exact and come from an amount histogram per label, ranked in
+    parallel buckets. The fences table has one row per label, a bounded size.
+    """
+    amounts, hist = _amount_histogram(payments)
+    hist = hist.persist()
+    fences = _fences(hist, whisker)
+    hist.unpersist()
     return amounts, fences
 
 
 def amount_box_stats(payments: DataFrame, whisker: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers and outlier counts of amount per fraud label."""
-    amounts, fences = amount_fences(payments, whisker)
-    joined = amounts.join(F.broadcast(fences), "is_fraud")
-    return (joined.groupBy("is_fraud", "q1", "median", "q3")
-            .agg(F.min(F.when(F.col("amount") >= F.col("lo"), F.col("amount"))).alias("lower_whisker"),
-                 F.max(F.when(F.col("amount") <= F.col("hi"), F.col("amount"))).alias("upper_whisker"),
-                 F.count_if((F.col("amount") < F.col("lo")) | (F.col("amount") > F.col("hi")))
-                 .alias("outliers"))
-            .select("is_fraud", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"))
+    """Quartiles, whiskers and outlier counts of amount per fraud label.
+
+    Everything comes from one amount histogram per label, so the payment log
+    is de-duplicated once; the result has one row per label.
+    """
+    _, hist = _amount_histogram(payments)
+    hist = hist.persist()
+    joined = hist.join(F.broadcast(_fences(hist, whisker)), "is_fraud")
+    outside = (F.col("amount") < F.col("lo")) | (F.col("amount") > F.col("hi"))
+    stats = (joined.groupBy("is_fraud", "q1", "median", "q3")
+             .agg(F.min(F.when(F.col("amount") >= F.col("lo"), F.col("amount"))).alias("lower_whisker"),
+                  F.max(F.when(F.col("amount") <= F.col("hi"), F.col("amount"))).alias("upper_whisker"),
+                  F.coalesce(F.sum(F.when(outside, F.col("n"))), F.lit(0)).cast("bigint")
+                  .alias("outliers"))
+             .select("is_fraud", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"))
+    return bounded_result(stats, hist)
 
 
 def amount_outliers(payments: DataFrame, whisker: float = 1.5) -> DataFrame:
