@@ -20,7 +20,7 @@ from paysentry.operators.scoring import (StoredModel, load_model, score, score_r
                                          standardized, contribution, top_positive, with_tiers)
 from paysentry.plans.reports import money_sum
 from paysentry.schemas import RISK_SCORE_COLUMNS
-from paysentry.session import warehouse_root
+from paysentry.session import checkpoint_root, warehouse_root
 from paysentry.sources.tables import read_table
 from paysentry.sources.warehouse import table_location, write_table
 
@@ -153,8 +153,20 @@ def class_weights(rows: DataFrame) -> DataFrame:
 # Jobs over a folder of raw tables -------------------------------------------------------
 
 
+def _checkpointed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability histogram written once to the shared checkpoint folder.
+
+    Curves have one row per distinct probability, so their result is as
+    large as the histogram: rather than hold a cache for as long as the
+    caller keeps the result, the histogram is stored as a reliable
+    checkpoint, which also cuts the scoring lineage.
+    """
+    checkpoint_root(spark)
+    return _histogram(spark, data_dir).checkpoint(eager=True)
+
+
 def pr_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.pr_curve(_histogram(spark, data_dir).persist())
+    return ev.pr_curve(_checkpointed_histogram(spark, data_dir))
 
 
 def best_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +207,7 @@ def cost_benefit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_cost_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.threshold_cost_curve(_histogram(spark, data_dir))
+    return ev.threshold_cost_curve(_checkpointed_histogram(spark, data_dir))
 
 
 def cost_optimal_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
