@@ -7,7 +7,6 @@ features and the label) and one stratified split with seed 42.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +25,15 @@ MODEL_NAMES = ["logistic_regression", "random_forest", "boosted_trees"]
 
 
 def split_features(payments: DataFrame, payers: DataFrame) -> DataFrame:
-    """Feature rows with their ``split``, persisted for the iterative learners."""
-    return md.assign_split(feature_matrix(payments, payers)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Feature rows with their ``split``, stored once as a reliable checkpoint.
+
+    Scaler statistics, class counts, the learners and the holdout predictions
+    all read these rows. The checkpoint in the shared checkpoint folder cuts
+    the de-duplication and feature lineage, so a lost executor costs a
+    re-read rather than a recomputation, and no cache outlives the job.
+    """
+    checkpoint_root(payments.sparkSession)
+    return md.assign_split(feature_matrix(payments, payers)).checkpoint(eager=True)
 
 
 def logistic_probabilities(model: StoredModel, rows: DataFrame) -> DataFrame:
@@ -135,7 +141,6 @@ def risk_scoring(payments: DataFrame, payers: DataFrame, risk_model: DataFrame,
     catch = holdout_catch_rates(features, probs)
     probs.unpersist()
     production, _ = md.fit_logistic(features)
-    features.unpersist()
     model = with_phrases(production, stored_phrases(risk_model))
     scored = score(known_sender_payments(payments, payers), model)
     write_table(risk_scores_table(scored), path)
@@ -184,31 +189,21 @@ def train_boosted_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = split_features(*_pay(spark, data_dir))
-    out = holdout_evaluation(features)
-    features.unpersist()
-    return out
+    return holdout_evaluation(split_features(*_pay(spark, data_dir)))
 
 
 def holdout_catch_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = split_features(*_pay(spark, data_dir))
-    return bounded_result(holdout_catch_rates(features), features)
+    return holdout_catch_rates(split_features(*_pay(spark, data_dir)))
 
 
 def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    features = split_features(*_pay(spark, data_dir))
-    out = model_comparison(features)
-    features.unpersist()
-    return out
+    return model_comparison(split_features(*_pay(spark, data_dir)))
 
 
 def best_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    features = split_features(*_pay(spark, data_dir))
-    out = best_model(model_comparison(features))
-    features.unpersist()
-    return out
+    return best_model(model_comparison(split_features(*_pay(spark, data_dir))))
 
 
 def production_model_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
