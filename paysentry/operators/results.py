@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 
 def bounded_result(df: DataFrame, *cached: DataFrame, max_rows: int = 1000) -> DataFrame:
     """``df`` computed once (at most ``max_rows`` rows), with ``cached`` released."""
-    rows = df.limit(max_rows + 1).collect()
+    try:
+        rows = df.limit(max_rows + 1).collect()
+    finally:
+        for c in cached:
+            c.unpersist()
     if len(rows) > max_rows:
         raise ValueError(f"result has more than {max_rows} rows")
-    out = df.sparkSession.createDataFrame(rows, df.schema)
-    for c in cached:
-        c.unpersist()
-    return out
+    return df.sparkSession.createDataFrame(rows, df.schema)
