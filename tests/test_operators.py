@@ -272,3 +272,17 @@ def test_merchant_daily_baseline_window_edges(spark):
     assert today["alert"] is True
     first = got[(day - dt.timedelta(days=8)).date()]
     assert (first["baseline_txns"], first["alert"]) == (0, False)
+
+
+def test_bounded_result_releases_cache_and_refuses_large_results(spark):
+    from paysentry.operators.results import bounded_result
+
+    base = spark.range(10).persist()
+    base.count()
+    out = bounded_result(base.selectExpr("id * 2 AS v"), base, max_rows=10)
+    assert sorted(r["v"] for r in out.collect()) == list(range(0, 20, 2))
+    assert not base.is_cached
+    big = spark.range(11).persist()
+    with pytest.raises(ValueError):
+        bounded_result(big, big, max_rows=10)
+    assert not big.is_cached
