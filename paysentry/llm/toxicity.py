@@ -54,54 +54,56 @@ def _sentences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, texts.bounds(starts)
 
 
-def fit_toxicity(labelled: DataFrame, label: str = "toxic", text: str = "text", key: str = "doc_id",
-                 sample_per_label: int = 6000, steps: int = 200) -> ToxicityModel:
-    """Fit the weights on at most ``sample_per_label`` documents of each label.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text", key: str = "doc_id",
+                 sample_per_label: int = 5000, steps: int = 200) -> ToxicityModel:
+    """Fit the weights on the texts of at most ``sample_per_label`` rows of ``labels`` for each label, 0 and 1.
 
-    The sample is the rows with the smallest hash of ``key`` and text, so it is the same on each
-    run. Rows without a label don't count. Without rows of both labels, every document scores 0.
+    The sample is the rows with the smallest hash of ``key``, so it is the same on each run. Other
+    labels don't count. Without documents of both labels, every document scores 0.
     """
-    known = labelled.where(F.col(label).isin(0, 1)).select(
-        F.col(label).cast("int").alias("label"), F.coalesce(text, F.lit("")).alias("text"), F.xxhash64(key, text).alias("pick"))
-    total = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("_label"))
+    total = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
     weights = np.zeros(1 << FEATURE_BITS)
-    if len(total) < 2:
-        return ToxicityModel(weights, -50.0)
-    feature, sentence, document, labels, share = [], [], [], [], []
+    inside = {value: np.zeros(1 << FEATURE_BITS, np.int32) for value in (0, 1)}  # documents that have a feature
+    pairs: list[tuple[np.ndarray, np.ndarray]] = []  # feature and sentence
+    document, labelled, share = [], [], []
     sentences = 0
     for value in (0, 1):
-        rows = known.where(F.col("label") == value).orderBy("pick").limit(sample_per_label).select("text").toArrow()
+        picked = known.where(F.col("_label") == value).orderBy(F.xxhash64(key), key).limit(sample_per_label)
+        rows = docs.join(F.broadcast(picked), key).select(F.col(text).alias("text")).toArrow()
         for chunk in text_chunks(rows.to_batches(), "text"):
             texts = Texts(chunk.column("text"))
             starts, _, bounds = _sentences(texts)
             ids, at = _features(texts)
             own = np.searchsorted(starts, at, "right") - 1
             pair = np.unique((own << FEATURE_BITS) | ids)  # a feature counts once in a sentence
-            feature.append((pair & ((1 << FEATURE_BITS) - 1)).astype(np.int32))
-            sentence.append((pair >> FEATURE_BITS) + sentences)
-            document.append(np.repeat(np.arange(len(texts)), np.diff(bounds)) + len(labels))
+            ids, own = pair & ((1 << FEATURE_BITS) - 1), pair >> FEATURE_BITS
+            text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
+            once = np.unique((text_of[own] << FEATURE_BITS) | ids) & ((1 << FEATURE_BITS) - 1)
+            inside[value] += np.bincount(once, minlength=1 << FEATURE_BITS).astype(np.int32)
+            pairs.append((ids.astype(np.int32), (own + sentences).astype(np.int32)))
+            document.append(text_of + len(labelled))
             sentences += len(starts)
-            labels += [value] * len(texts)
-            share += [total[value] / rows.num_rows] * len(texts)
-    feature, sentence, document = map(np.concatenate, (feature, sentence, document))
-    labels, share = np.array(labels), np.array(share) / np.mean(share)
+            labelled += [value] * len(texts)
+        share += [total.get(value, 0) / max(rows.num_rows, 1)] * rows.num_rows
+    labelled, share = np.array(labelled), np.array(share)
+    if len(set(labelled.tolist())) < 2:
+        return ToxicityModel(weights, -50.0)
+    document, share = np.concatenate(document), share / share.mean()
 
     # Only features that documents of label 1 have clearly more often can point to a sentence.
-    once = np.unique((document[sentence] << FEATURE_BITS) | feature)
-    toxic = labels[once >> FEATURE_BITS] == 1
-    once &= (1 << FEATURE_BITS) - 1
-    inside, outside = (np.bincount(once[x], minlength=1 << FEATURE_BITS) for x in (toxic, ~toxic))
-    lift = np.log((inside + 0.5) / (labels.sum() + 1)) - np.log((outside + 0.5) / ((labels == 0).sum() + 1))
-    chosen = np.flatnonzero((inside >= 3) & (lift > 1))
-    use = np.isin(feature, chosen)
-    feature, sentence = np.searchsorted(chosen, feature[use]), sentence[use]
+    lift = np.log((inside[1] + 0.5) / (labelled.sum() + 1)) - np.log((inside[0] + 0.5) / ((labelled == 0).sum() + 1))
+    useful = (inside[1] >= 3) & (lift > 1)
+    chosen = np.flatnonzero(useful)
+    feature, sentence = (np.concatenate([x[k][useful[x[0]]] for x in pairs]) for k in (0, 1))
+    feature = np.searchsorted(chosen, feature)
 
     w, bias = lift[chosen] * 0.5, -7.0
     moment, spread = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, steps + 1):
         p = 1 / (1 + np.exp(-np.clip(np.bincount(sentence, w[feature], sentences) + bias, -30, 30)))
-        clean = np.exp(np.bincount(document, np.log1p(-np.minimum(p, 1 - 1e-12)), len(labels)))
-        pull = share * np.where(labels == 1, clean / np.maximum(1 - clean, 1e-6), -1.0)
+        clean = np.exp(np.bincount(document, np.log1p(-np.minimum(p, 1 - 1e-12)), len(labelled)))
+        pull = share * np.where(labelled == 1, clean / np.maximum(1 - clean, 1e-6), -1.0)
         slope = p * pull[document]
         gradient = np.append(np.bincount(feature, slope[sentence], len(w)) - 0.05 * w, slope.sum())
         moment += 0.1 * (gradient - moment)
@@ -148,7 +150,7 @@ def document_toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = fit_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    model = fit_toxicity(docs, labels.where(~held_out))
     return score_toxicity(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "toxic_sentences")
