@@ -199,10 +199,15 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         starts, ends = texts.spans(NOT_SPACE)
         return starts, ends, texts.hashes(starts, ends, lower=True), texts.bounds(starts).tolist()
 
+    seen: set[int] = set()  # each task begins with an empty one
+
     def find_seeds(column: pa.Array) -> list[pa.Array]:
         texts = Texts(column)
         _, _, words, bounds = word_hashes(texts)
-        place = [seeds(words[a:b]) for a, b in zip(bounds, bounds[1:])]
+        place = []
+        for own, a, b in zip(texts.hashes(texts.offsets[:-1], texts.offsets[1:]).tolist(), bounds, bounds[1:]):
+            place.append(seeds(words[a:b] if own not in seen else words[:0]))  # copies of a text give their seeds once
+            seen.add(own)
         hashes = [seed_hashes(words[a:b])[p] if len(p) else np.zeros(0, np.uint64) for a, b, p in zip(bounds, bounds[1:], place)]
         offsets = pa.array(np.cumsum([0, *map(len, place)]), pa.int32())
         return [pa.array(np.diff(bounds), pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(hashes).view(np.int64))),
@@ -212,37 +217,47 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         StructField("words", IntegerType()), StructField("seed", ArrayType(LongType())), StructField("place", ArrayType(IntegerType()))],
         find_seeds, keep=["key", "content", "length"]).checkpoint()
     first = seeded.groupBy("content").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
-    once = seeded.select("content", "seed", "place").dropDuplicates(["content"])
     same = Window.partitionBy("seed").orderBy("content", "x")
-    matches = (once.select("content", F.explode(F.arrays_zip("seed", "place")).alias("s")).select("content", "s.seed", F.col("s.place").alias("x"))
-               .withColumn("source", F.first(F.struct("content", "x")).over(same)).where("source.content <> content")
+    matches = (seeded.select("content", F.explode(F.arrays_zip("seed", "place")).alias("s")).select("content", "s.seed", F.col("s.place").alias("x"))
+               .withColumn("source", F.first(F.struct("content", "x")).over(same))
+               .withColumn("last", F.lag(F.struct("content", "x")).over(same))
+               .where("source.content <> content and last <> struct(content, x)")  # copies read by other tasks
                .select(F.col("content").alias("text_a"), F.col("source.content").alias("text_b"), "x", F.col("source.x").alias("y")))
     chains = (matches.repartition("text_a", "text_b").sortWithinPartitions("text_a", "text_b", "x", "y")
               .mapInArrow(_chains, "text_a long, text_b long, at_a array<int>, at_b array<int>")
-              # A passage of least_words at this similarity has its matches at most so far apart.
-              .where(F.element_at("at_a", -1) - F.element_at("at_a", 1) + SEED_WORDS + 2 * LONGEST_GAP >= least_words)
+              # The first and last match of a passage lie at most a window from its ends.
+              .where(F.element_at("at_a", -1) - F.element_at("at_a", 1) + 2 * (SEED_WORDS + SEED_WINDOW) >= least_words)
               .withColumn("chain", F.monotonically_increasing_id()).checkpoint())
 
-    def list_words(column: pa.Array) -> list[pa.Array]:
-        texts = Texts(column)
-        starts, ends, words, bounds = word_hashes(texts)
-        place, offsets = texts.code_points(), pa.array(bounds, pa.int32())
-        origin = np.repeat(place[texts.offsets[:-1]], np.diff(bounds))
-        return [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in
-                (words.view(np.int64), (place[starts] - origin).astype(np.int32), (place[ends] - origin).astype(np.int32))]
-
-    wanted = chains.select(F.explode(F.array("text_a", "text_b")).alias("content")).distinct()
-    texts = with_text_columns(source.where(_in_filter(spark, wanted)).dropDuplicates(["content"]), [
-        StructField("hash", ArrayType(LongType())), StructField("begin", ArrayType(IntegerType())), StructField("finish", ArrayType(IntegerType()))],
-        list_words, keep=["content"])
-
-    def side(name: str) -> DataFrame:
-        """The words of each chain in one of its texts, with those around it."""
-        at = F.col(f"at_{name}")
-        low = F.greatest(F.element_at(at, 1) - LONGEST_GAP, F.lit(0))
-        cut = lambda c: F.slice(c, low + 1, F.element_at(at, -1) + SEED_WORDS + LONGEST_GAP - low).alias(f"{c}_{name}")
-        return (chains.select("chain", f"text_{name}", at).join(texts, F.col(f"text_{name}") == F.col("content"))
-                .select("chain", f"text_{name}", F.transform(at, lambda p: p - low).alias(f"at_{name}"), cut("hash"), cut("begin"), cut("finish")))
+    low = lambda at: F.greatest(F.element_at(at, 1) - LONGEST_GAP, F.lit(0))
+    piece = lambda n: F.struct(F.col(f"text_{n}").alias("content"), F.lit(n).alias("side"), low(f"at_{n}").alias("low"),
+                               (F.element_at(f"at_{n}", -1) + SEED_WORDS + LONGEST_GAP).alias("high"))
+    pieces = chains.select("chain", F.explode(F.array(piece("a"), piece("b"))).alias("p")).select("chain", "p.*")
+    texts = source.select("text", "content").where(_in_filter(spark, pieces)).dropDuplicates(["content"])
+    # A text in very many chains is read for some of them at a time.
+    asked = pieces.groupBy("content", F.pmod(F.xxhash64("chain"), F.lit(256)).alias("part")).agg(
+        F.collect_list(F.struct("chain", "side", "low", "high")).alias("pieces"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, value = None, None
+        for batch in batches:
+            for content, text, wanted in zip(*(batch.column(c) for c in ("content", "text", "pieces"))):
+                if content.as_py() != held:
+                    texts = Texts(pa.array([text.as_py()], pa.string()))
+                    starts, ends, words, _ = word_hashes(texts)
+                    place = texts.code_points()
+                    held, value = content.as_py(), (words.astype(np.uint32).view(np.int32), place[starts].astype(np.int32), place[ends].astype(np.int32))
+                rows = wanted.as_py()
+                columns = [[v[r["low"]:r["high"]] for r in rows] for v in value]
+                yield pa.RecordBatch.from_arrays([pa.array([r["chain"] for r in rows]), pa.array([r["side"] for r in rows]),
+                                                  *(pa.array(c, pa.list_(pa.int32())) for c in columns)], ["chain", "side", "hash", "begin", "finish"])
+
+    words_of = asked.join(texts, "content").select("content", "text", "pieces").mapInArrow(
+        cut, "chain long, side string, hash array<int>, begin array<int>, finish array<int>")
+    both = words_of.groupBy("chain").agg(*(F.max(F.when(F.col("side") == n, F.struct("hash", "begin", "finish"))).alias(n) for n in "ab"))
+    shifted = lambda n: F.transform(f"at_{n}", lambda p: p - low(f"at_{n}")).alias(f"at_{n}")
+    aligned = chains.join(both, "chain").select("text_a", "text_b", shifted("a"), shifted("b"), *(
+        F.col(f"{n}.{c}").alias(f"{c}_{n}") for n in "ab" for c in ("hash", "begin", "finish")))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,7 +275,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      *(pa.array(np.array(c, np.int64)) for c in found[:5]), pa.array(found[5], pa.float64())], names)
 
     names = ["text_a", "text_b", "start", "end", "source_start", "source_end", "n_words", "similarity"]
-    shared = side("a").join(side("b"), "chain").mapInArrow(
+    shared = aligned.mapInArrow(
         passages, "text_a long, text_b long, start long, end long, source_start long, source_end long, n_words long, similarity double")
     partial = (shared.join(first.select(F.col("content").alias("text_a"), F.col("first").alias(key)), "text_a")
                .join(first.select(F.col("content").alias("text_b"), F.col("first").alias("source_id")), "text_b"))
