@@ -141,6 +141,7 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: tuple | None = None
 
     def done(pair: tuple[int, int], x: list[int], y: list[int]) -> pa.RecordBatch:
+        x, y = map(list, zip(*dict.fromkeys(zip(x, y))))  # copies of a text that several tasks have read
         parts = chain(x, y)
         columns = [[pair[0]] * len(parts), [pair[1]] * len(parts), [[x[i] for i in p] for p in parts], [[y[i] for i in p] for p in parts]]
         types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
@@ -217,12 +218,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         StructField("words", IntegerType()), StructField("seed", ArrayType(LongType())), StructField("place", ArrayType(IntegerType()))],
         find_seeds, keep=["key", "content", "length"]).checkpoint()
     first = seeded.groupBy("content").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
-    same = Window.partitionBy("seed").orderBy("content", "x")
-    matches = (seeded.select("content", F.explode(F.arrays_zip("seed", "place")).alias("s")).select("content", "s.seed", F.col("s.place").alias("x"))
-               .withColumn("source", F.first(F.struct("content", "x")).over(same))
-               .withColumn("last", F.lag(F.struct("content", "x")).over(same))
-               .where("source.content <> content and last <> struct(content, x)")  # copies read by other tasks
-               .select(F.col("content").alias("text_a"), F.col("source.content").alias("text_b"), "x", F.col("source.x").alias("y")))
+    places = (seeded.select("content", F.explode(F.arrays_zip("seed", "place")).alias("s"))
+              .select("content", "s.seed", F.col("s.place").alias("x")))
+    # The first text is found by a sum on each side of the shuffle, so counting a seed of very many texts is spread over all tasks.
+    sources = (places.groupBy("seed").agg(F.count("*").alias("n"), F.min("content").alias("text_b"), F.min_by("x", "content").alias("y"))
+               .where("n > 1").drop("n"))
+    matches = places.join(sources, "seed").where("content <> text_b").select(F.col("content").alias("text_a"), "text_b", "x", "y")
     chains = (matches.repartition("text_a", "text_b").sortWithinPartitions("text_a", "text_b", "x", "y")
               .mapInArrow(_chains, "text_a long, text_b long, at_a array<int>, at_b array<int>")
               # The first and last match of a passage lie at most a window from its ends.
