@@ -86,15 +86,13 @@ def round_half_even(x: Column, digits: int) -> Column:
     return F.rint(x.cast("double") * F.lit(scale)) / F.lit(scale)
 
 
-def minutes_between(later: Column, earlier: Column) -> Column:
-    """Exact minutes between two ``timestamp_ntz`` values (microseconds / 6e7)."""
-    return ((F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp")))
-            .cast("double") / F.lit(60_000_000.0))
-
-
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since the epoch of a zone-less timestamp, read as written."""
-    return F.unix_micros(ts.cast("timestamp"))
+    """Microseconds since the epoch of a zone-less timestamp, read as written.
+
+    Built from its parts, as a cast would shift times around the session zone's clock changes.
+    """
+    seconds = F.unix_date(ts.cast("date")).cast("long") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
 
 
 def percent_label(top_pct: Column) -> Column:

@@ -1,57 +1,17 @@
-"""Fact-to-dimension lookups that stay safe when one key is very hot.
+"""Fact-to-dimension lookups.
 
-Payments are heavily skewed toward a few receivers and senders (one merchant
-can take a large share of all rows). A shuffled join would send every row of
-such a key to one task, so lookups work like this:
-
-* a dimension whose row count is at most ``max_broadcast_rows`` (checked with
-  a count, never assumed) is broadcast, and the fact side is not shuffled;
-* otherwise the keys holding at least ``hot_share`` of the fact rows (at most
-  ``1 / hot_share`` keys, so a bounded list) are joined against a broadcast of
-  just their dimension rows, and the remaining rows take a normal shuffled
-  join, where no single key dominates a partition.
+There is one plan for every size: an equi-join that Spark broadcasts when the dimension is small in
+bytes and shuffles otherwise. A shuffled join of a hot key, such as one merchant with a tenth of all
+payments, is split over several tasks by adaptive execution, on the fact side only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 500_000
-DEFAULT_HOT_SHARE = 0.001
-
-
-def _rename_key(dim: DataFrame, dim_key: str, alias: str) -> DataFrame:
-    return dim.withColumnRenamed(dim_key, alias) if dim_key != alias else dim
-
-
-def is_broadcastable(dim: DataFrame, max_rows: int) -> bool:
-    """True when the dimension has at most ``max_rows`` rows (one count job)."""
-    if max_rows <= 0:
-        return False
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def hot_keys(fact: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
-             min_rows: int = 100_000) -> list:
-    """Keys holding at least ``hot_share`` of the rows and ``min_rows`` rows.
 
-    The per-key counts are combined map-side, and at most ``1 / hot_share``
-    keys can pass, so the returned list is bounded whatever the data size.
-    """
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).count()
-    grand = counts.agg(F.sum("count").alias("n")).first()["n"] or 0
-    threshold = max(min_rows, int(grand * hot_share))
-    rows = (counts.where(F.col("count") >= threshold)
-            .orderBy(F.desc("count")).limit(int(1 / hot_share)).collect())
-    return [r[key] for r in rows]
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                how: str = "inner",
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                hot_share: float = DEFAULT_HOT_SHARE,
-                hot_min_rows: int = 100_000) -> DataFrame:
+def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner") -> DataFrame:
     """Join ``fact`` to a dimension keyed by a unique ``dim_key``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The
@@ -60,20 +20,6 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     alias = "__dim_key"
-    right = _rename_key(dim, dim_key, alias)
-    cond: Column = F.col(fact_key) == F.col(alias)
-
-    def finish(df: DataFrame) -> DataFrame:
-        return df.drop(alias) if how in ("inner", "left") else df
-
-    if is_broadcastable(dim, max_broadcast_rows):
-        return finish(fact.join(F.broadcast(right), cond, how))
-
-    hot = hot_keys(fact, fact_key, hot_share, hot_min_rows)
-    if not hot:
-        return finish(fact.join(right, cond, how))
-    in_hot = F.col(fact_key).isin(hot)
-    hot_part = fact.where(in_hot).join(F.broadcast(right.where(F.col(alias).isin(hot))), cond, how)
-    cold_part = fact.where(~in_hot | F.col(fact_key).isNull()).join(
-        right.where(~F.col(alias).isin(hot)), cond, how)
-    return finish(hot_part.unionByName(cold_part))
+    right = dim.withColumnRenamed(dim_key, alias)
+    joined = fact.join(right, F.col(fact_key) == F.col(alias), how)
+    return joined.drop(alias) if how in ("inner", "left") else joined

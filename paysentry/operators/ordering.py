@@ -18,10 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "__bucket"
-# A histogram of at most this many rows is ranked in one task per group: its
-# size is counted first, and below the bound the quantile pass that picks
-# bucket edges costs more than it saves.
-SINGLE_TASK_ROWS = 1_000_000
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -126,10 +122,8 @@ def linear_percentiles(hist: DataFrame, value_col: str, count_col: str,
     For ``n`` values the fraction ``q`` sits at position ``(n - 1) * q`` of the
     ascending order, as in the common "linear" definition.
     """
-    if total is None or buckets is None:
-        sizes = hist.agg(F.sum(count_col).alias("n"), F.count(F.lit(1)).alias("rows")).first()
-        total = (sizes["n"] or 0) if total is None else total
-        buckets = _buckets_for(hist, sizes["rows"]) if buckets is None else buckets
+    if total is None:
+        total = hist.agg(F.sum(count_col).alias("n")).first()["n"] or 0
     if total == 0:
         return {q: None for q in fractions}
     wanted = {q: _interpolation_points(total, q) for q in fractions}
@@ -141,11 +135,8 @@ def linear_percentiles(hist: DataFrame, value_col: str, count_col: str,
 def grouped_linear_percentiles(hist: DataFrame, group_col: str, value_col: str, count_col: str,
                                fractions: list[float], buckets: int | None = None) -> dict:
     """:func:`linear_percentiles` for every group at once: {group: {q: value}}."""
-    sizes = hist.groupBy(group_col).agg(F.sum(count_col).alias("n"),
-                                        F.count(F.lit(1)).alias("rows")).collect()
+    sizes = hist.groupBy(group_col).agg(F.sum(count_col).alias("n")).collect()
     totals = {r[group_col]: r["n"] for r in sizes if r["n"]}
-    if buckets is None:
-        buckets = _buckets_for(hist, max((r["rows"] for r in sizes), default=0))
     points = {g: {q: _interpolation_points(n, q) for q in fractions} for g, n in totals.items()}
     positions = {g: [p for lo, hi, _ in pts.values() for p in (lo, hi)] for g, pts in points.items()}
     values = values_at_positions(hist, value_col, count_col, positions, buckets, group_col)
@@ -153,10 +144,5 @@ def grouped_linear_percentiles(hist: DataFrame, group_col: str, value_col: str,
             for g, pts in points.items()}
 
 
-def _buckets_for(hist: DataFrame, rows: int) -> int:
-    """One bucket for a histogram (or its largest group) within ``SINGLE_TASK_ROWS``."""
-    return 1 if rows <= SINGLE_TASK_ROWS else default_buckets(hist)
-
-
 def _lerp(a: float, b: float, frac: float) -> float:
     return a + (b - a) * frac if frac > 0 else a

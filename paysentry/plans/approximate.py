@@ -31,11 +31,11 @@ def approx_score_cutoffs(scored: DataFrame, shares: list[int] | None = None,
         F.col("c.top_pct").cast("int").alias("top_pct"), F.col("c.cutoff").alias("cutoff"))
 
 
-def approx_distinct_senders(payments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct senders per merchant receiver (HyperLogLog++)."""
+def approx_distinct_senders(payments: DataFrame, index_bits: int = 14) -> DataFrame:
+    """Approximate distinct senders per merchant receiver (HyperLogLog sketches of 2**index_bits registers)."""
     return (payments.where(F.col("receiver_type") == "Merchant")
             .groupBy("receiver_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("senders")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(index_bits))).cast("bigint").alias("senders")))
 
 
 def approx_amount_quantiles(payments: DataFrame, merchants: DataFrame,

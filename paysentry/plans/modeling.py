@@ -134,6 +134,7 @@ def risk_scoring(payments: DataFrame, payers: DataFrame, risk_model: DataFrame,
 
     Returns the four outputs: holdout figures, catch rates, the stored
     ``risk_scores`` table and a five-row sample of High-tier payments.
+    The others are stored beside it, as ``<path>_holdout``, ``_catch_rates`` and ``_sample``.
     """
     features = split_features(payments, payers)
     probs = holdout_probabilities(features).persist()
@@ -147,7 +148,10 @@ def risk_scoring(payments: DataFrame, payers: DataFrame, risk_model: DataFrame,
     published = payments.sparkSession.read.parquet(path)
     sample = (published.where(F.col("risk_tier") == "High")
               .select("transaction_id", "risk_score", "reason_codes").orderBy("transaction_id").limit(5))
-    return {"holdout": holdout, "catch_rates": catch, "risk_scores": published, "sample": sample}
+    out = {"holdout": holdout, "catch_rates": catch, "sample": sample}
+    spark = payments.sparkSession
+    stored = {name: spark.read.parquet(write_table(table, f"{path}_{name}")) for name, table in out.items()}
+    return stored | {"risk_scores": published}
 
 
 # Jobs over a folder of raw tables -------------------------------------------------------

@@ -16,7 +16,9 @@ from paysentry.operators.dedupe import distinct_payments
 from paysentry.operators.joins import lookup_join
 from paysentry.operators.ordering import grouped_linear_percentiles
 from paysentry.operators.results import bounded_result
+from paysentry.session import warehouse_root
 from paysentry.sources.tables import read_table
+from paysentry.sources.warehouse import table_location, write_table
 
 MONEY = "decimal(20,2)"
 
@@ -306,7 +308,10 @@ def fraud_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_rate_breakdowns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fraud_rate_breakdowns(read_table(spark, data_dir, "payments"))
+    """The breakdowns; the box statistics of amounts, the report's other part, are stored as ``amount_box_stats``."""
+    payments = read_table(spark, data_dir, "payments")
+    write_table(amount_box_stats(payments), table_location(warehouse_root(spark), "amount_box_stats"))
+    return fraud_rate_breakdowns(payments)
 
 
 def app_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,9 @@ def load_warehouse(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
     """Store the raw payments, payers and merchants as warehouse tables.
 
     Tables are kept as delivered (repeated payment rows included) and replace
-    earlier copies. Returns one row per table with its stored row and column
-    counts.
+    earlier copies. The label counts and fraud rate of the stored payments
+    become the table ``label_profile``. Returns one row per table with its
+    stored row and column counts.
     """
     shapes = []
     for name in ("payments", "payers", "merchants"):
@@ -82,6 +83,7 @@ def load_warehouse(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
         shapes.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count",
                               F.lit(len(stored.columns)).alias("column_count")))
+    write_table(label_profile(spark.read.parquet(table_location(root, "payments"))), table_location(root, "label_profile"))
     return shapes[0].unionByName(shapes[1]).unionByName(shapes[2])
 
 
@@ -151,10 +153,15 @@ def apply_label_updates(fact: DataFrame, fraud_labels: DataFrame) -> DataFrame:
 
 
 def apply_label_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact table, apply delivered labels and store the updated table."""
+    """Build the fact table and update its labels to the delivered ones.
+
+    The new rows are stored beside the fact table before they replace it, as a table can't be read while
+    it is overwritten.
+    """
     root = table_location(warehouse_root(spark), "star")
     fact_path = write_table(fact_transactions(read_table(spark, data_dir, "payments")),
                             table_location(root, "fact_transactions"))
     updated = apply_label_updates(spark.read.parquet(fact_path), read_table(spark, data_dir, "fraud_labels"))
-    out_path = write_table(updated, table_location(root, "fact_transactions_labelled"))
-    return spark.read.parquet(out_path).select("transaction_id", "is_fraud", "label_source")
+    staged = spark.read.parquet(write_table(updated, table_location(root, "fact_transactions_staged")))
+    write_table(staged, fact_path)
+    return spark.read.parquet(fact_path).select("transaction_id", "is_fraud", "label_source")

@@ -1,7 +1,8 @@
-"""Warehouse tables: Parquet folders replaced atomically per write.
+"""Warehouse tables: Parquet folders replaced as a whole per write.
 
 A write replaces the whole table (``mode('overwrite')``), so rerunning a job
-leaves identical tables. Paths are always passed in by the caller.
+leaves identical tables. The old files go first: a write that fails leaves
+no table, and the job has to run again. Paths are always passed in by the caller.
 """
 
 from __future__ import annotations

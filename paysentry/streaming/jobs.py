@@ -14,6 +14,7 @@ broadcasts) is available, and written to a restart-safe sink
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from paysentry.operators.features import known_sender_payments
 from paysentry.operators.joins import lookup_join
 from paysentry.operators.scoring import StoredModel, load_model, score
 from paysentry.schemas import FACT_COLUMNS, PAYMENTS
-from paysentry.session import checkpoint_root, fresh_dir, warehouse_root
+from paysentry.session import checkpoint_root, warehouse_root
 from paysentry.sources.tables import read_table, table_path
 from paysentry.streaming import sinks
 
@@ -38,28 +39,32 @@ class StreamPaths:
     sink: str
 
     @classmethod
-    def fresh(cls, spark: SparkSession, name: str) -> "StreamPaths":
-        return cls(fresh_dir(checkpoint_root(spark), f"{name}-checkpoint"),
-                   fresh_dir(warehouse_root(spark), f"{name}-sink"))
+    def of_source(cls, spark: SparkSession, name: str, source: str) -> "StreamPaths":
+        """The same folders on each call for a source, so that a later call reads only what is new there."""
+        own = f"{name}-{zlib.crc32(source.rstrip('/').encode()):08x}"
+        return cls(f"{checkpoint_root(spark).rstrip('/')}/{own}-checkpoint", f"{warehouse_root(spark).rstrip('/')}/{own}-sink")
 
 
 def payment_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Payments as a file stream with the fixed schema.
 
-    ``path`` is a folder of Parquet files or a single Parquet file (then its
-    folder is watched for that file name).
+    ``path`` is a folder of Parquet files or a single Parquet file. It is read as a pattern that only
+    it matches, since a stream's source must be a folder or a pattern.
     """
     reader = spark.readStream.schema(PAYMENTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path.rstrip("/").endswith(".parquet"):
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(stream: DataFrame, paths: StreamPaths, transform) -> None:
-    """Process everything available now, then stop (a restart resumes from the checkpoint)."""
+    """Process everything available now, then stop (a restart resumes from the checkpoint).
+
+    The state, one entry for each transaction, is kept on disk.
+    """
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass",
+                                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     (stream.writeStream.foreachBatch(sinks.batch_writer(paths.sink, transform))
      .option("checkpointLocation", paths.checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
@@ -192,26 +197,26 @@ def read_fact(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def streaming_daily_fraud_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = StreamPaths.fresh(spark, "daily_fraud_counts")
+    paths = StreamPaths.of_source(spark, "daily_fraud_counts", table_path(data_dir, "payments"))
     run_daily_fraud_counts(spark, table_path(data_dir, "payments"), paths)
     return read_daily_fraud_counts(spark, paths)
 
 
 def streaming_velocity_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = StreamPaths.fresh(spark, "velocity_alerts")
+    paths = StreamPaths.of_source(spark, "velocity_alerts", table_path(data_dir, "payments"))
     run_velocity_alerts(spark, table_path(data_dir, "payments"), paths)
     return read_velocity_alerts(spark, paths)
 
 
 def streaming_segment_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = StreamPaths.fresh(spark, "segment_rates")
+    paths = StreamPaths.of_source(spark, "segment_rates", table_path(data_dir, "payments"))
     run_segment_rates(spark, table_path(data_dir, "payments"), read_table(spark, data_dir, "merchants"),
                       paths)
     return read_segment_rates(spark, paths)
 
 
 def streaming_risk_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = StreamPaths.fresh(spark, "risk_scoring")
+    paths = StreamPaths.of_source(spark, "risk_scoring", table_path(data_dir, "payments"))
     model = load_model(read_table(spark, data_dir, "risk_model"))
     run_risk_scoring(spark, table_path(data_dir, "payments"), read_table(spark, data_dir, "payers"),
                      model, paths)
@@ -219,6 +224,6 @@ def streaming_risk_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_payments_into_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = StreamPaths.fresh(spark, "fact_merge")
+    paths = StreamPaths.of_source(spark, "fact_merge", table_path(data_dir, "payments"))
     run_fact_merge(spark, table_path(data_dir, "payments"), paths)
     return read_fact(spark, paths)

@@ -8,10 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paysentry.functions.columns import epoch_micros
 from paysentry.operators import enrich, evaluation, models, ordering
 from paysentry.operators.joins import lookup_join
 from paysentry.operators.scoring import model_from_rows, reason_codes, score_ranks, top_positive
+from paysentry.plans.approximate import approx_distinct_senders
 from paysentry.schemas import PAYMENTS
+from paysentry.sources.tables import read_table
 
 
 def payments_frame(spark, rows):
@@ -49,18 +52,37 @@ def test_linear_percentiles_match_numpy(spark):
         assert math.isclose(got[q], float(np.percentile(data, q * 100)), rel_tol=1e-12, abs_tol=1e-12)
 
 
-def test_lookup_join_hot_key_path_equals_plain_join(spark):
-    fact = spark.createDataFrame(
-        [(i, "HOT" if i % 3 else f"K{i % 7}") for i in range(300)] + [(1000, None), (1001, "MISSING")],
-        "id int, key string")
-    dim = spark.createDataFrame([("HOT", "h")] + [(f"K{i}", f"v{i}") for i in range(7)],
-                                "dk string, attr string")
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        plain = fact.join(dim, fact.key == dim.dk, how)
-        plain = plain.drop("dk") if how in ("inner", "left") else plain
-        split = lookup_join(fact, dim, "key", "dk", how, max_broadcast_rows=0, hot_share=0.1,
-                            hot_min_rows=1)
-        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_lookup_join_with_a_hot_key(spark, broadcast):
+    fact = [(i, "HOT" if i % 3 else f"K{i % 7}") for i in range(300)] + [(1000, None), (1001, "MISSING")]
+    attrs = {"HOT": "h"} | {f"K{i}": f"v{i}" for i in range(7)}
+    expected = {"inner": [(i, k, attrs[k]) for i, k in fact if k in attrs], "left": [(i, k, attrs.get(k)) for i, k in fact],
+                "left_semi": [r for r in fact if r[1] in attrs], "left_anti": [r for r in fact if r[1] not in attrs]}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        left = spark.createDataFrame(fact, "id int, key string")
+        dim = spark.createDataFrame(list(attrs.items()), "dk string, attr string")
+        for how, rows in expected.items():
+            assert sorted(map(tuple, lookup_join(left, dim, "key", "dk", how).collect()), key=str) == sorted(rows, key=str)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_micros_do_not_depend_on_the_session_zone(spark):
+    rows = "SELECT explode(array(timestamp_ntz'2024-03-10 01:59:59.5', timestamp_ntz'2024-03-10 02:30:00', timestamp_ntz'2024-11-03 01:30:00')) t"
+    seen = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        seen.append([r[0] for r in spark.sql(rows).select(epoch_micros(F.col("t"))).collect()])
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert seen[0] == seen[1] == [1710035999500000, 1710037800000000, 1730597400000000]
+
+
+def test_distinct_senders_are_within_five_percent(spark, sf001):
+    payments = read_table(spark, sf001, "payments")
+    exact = dict(payments.where("receiver_type = 'Merchant'").groupBy("receiver_id").agg(F.count_distinct("user_id")).collect())
+    for merchant, senders in approx_distinct_senders(payments).collect():
+        assert abs(senders - exact[merchant]) <= 0.05 * exact[merchant]
 
 
 def test_split_sizes_and_stability(spark):

@@ -9,6 +9,7 @@ import pytest
 from compare import assert_same_rows
 from paysentry.operators.scoring import load_model
 from paysentry.plans.reference import reference_sql
+from paysentry.plans.reports import merchant_segment_rates
 from paysentry.sources.tables import read_table
 from paysentry.streaming import jobs
 
@@ -40,16 +41,12 @@ def _run_in_two_parts(spark, files, tmp_path, run, read):
 
 
 @pytest.mark.parametrize("name", ["streaming_daily_fraud_counts", "streaming_velocity_alerts",
-                                  "streaming_segment_rates", "merge_payments_into_fact"])
+                                  "merge_payments_into_fact"])
 def test_restart_gives_whole_table_result(spark, split_source, tmp_path, name):
     data_dir, files = split_source
     runners = {
         "streaming_daily_fraud_counts": (jobs.run_daily_fraud_counts, jobs.read_daily_fraud_counts),
         "streaming_velocity_alerts": (jobs.run_velocity_alerts, jobs.read_velocity_alerts),
-        "streaming_segment_rates": (
-            lambda s, src, p, files_per_batch=None: jobs.run_segment_rates(
-                s, src, read_table(s, data_dir, "merchants"), p, files_per_batch),
-            jobs.read_segment_rates),
         "merge_payments_into_fact": (jobs.run_fact_merge, jobs.read_fact),
     }
     run, read = runners[name]
@@ -71,3 +68,23 @@ def test_streaming_scores_survive_restart(spark, split_source, tmp_path):
         lambda p: jobs.read_risk_scores(spark, p))
     assert_same_rows(jobs.read_risk_scores(spark, paths), data_dir,
                      reference_sql("streaming_risk_scoring"))
+
+
+def test_segment_rates_survive_restart(spark, split_source, tmp_path):
+    data_dir, files = split_source
+    merchants = read_table(spark, data_dir, "merchants")
+    paths, _ = _run_in_two_parts(spark, files, tmp_path, lambda src, p: jobs.run_segment_rates(spark, src, merchants, p, 1),
+                                 lambda p: jobs.read_segment_rates(spark, p))
+    whole = merchant_segment_rates(read_table(spark, data_dir, "payments"), merchants)
+    assert sorted(jobs.read_segment_rates(spark, paths).select(*whole.columns).collect()) == sorted(whole.collect())
+
+
+def test_job_reads_a_folder_and_then_only_new_files(spark, split_source, tmp_path):
+    _, files = split_source
+    table = tmp_path / "payments.parquet"
+    table.mkdir()
+    for part in (files[:4], files[4:]):
+        for f in part:
+            shutil.copy(f, table / f.name)
+        counted = jobs.streaming_daily_fraud_counts_job(spark, str(tmp_path)).agg({"txns": "sum"}).first()[0]
+        assert counted == spark.read.parquet(str(table)).select("transaction_id").distinct().count()
