@@ -1,12 +1,14 @@
 """Passages that occur in several documents, word for word or with small changes.
 
-1. Seeds: hashes of six consecutive words, of which the smallest in each stretch of twelve is kept. Two
-   texts that share seventeen words in a row share a seed.
+1. Seeds: hashes of six words out of seven in a row, the middle one left out, at every place. Texts that
+   differ in every fourth word still share them. Those that occur only once are sorted out first, by a
+   filter of fixed size.
 2. Each seed is matched with its first occurrence in the corpus only, so a passage in many documents
    gives as many matches, not pairs of all of them.
 3. Matches between two texts that lie in the same order in both are chained; a Fenwick tree finds the
    best predecessor of each, less a cost for the words between. Chains are split at long gaps.
-4. The words of each chain are aligned, which gives the passage's bounds and its similarity.
+4. The words of each chain, even of a single match, are aligned, which gives the passage's bounds and its
+   similarity. A chain that is not similar enough as a whole is split at its longest gap.
 
 Documents with the same text are handled as one text; all but the first are reported as whole copies.
 """
@@ -14,6 +16,7 @@ Documents with the same text are handled as one text; all but the first are repo
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,34 +26,107 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField
 from pyspark.sql.window import Window
 
 from paysentry.llm.near_duplicates import FILTER_BITS
-from paysentry.llm.text import NOT_SPACE, Texts, mix, with_text_columns
+from paysentry.llm.text import NOT_SPACE, Texts, mix, text_chunks, with_text_columns
 from paysentry.session import checkpoint_root
 from paysentry.sources.tables import table_path
 
-SEED_WORDS = 6
-SEED_WINDOW = 12
+#: The words that a seed compares, counted from its place, and how many of them are in a row at its beginning.
+SEED = (0, 1, 2, 4, 5, 6)
+SEED_WORDS = len(SEED)
+SEED_SPAN = SEED[-1] + 1
+SEED_RUN = 3
+#: Seeds are dealt by their first bits when the repeated ones are looked for.
+PART_BITS = 10
 GAP_COST = 0.1
-#: Chains are split where more words than this lie between two matches; ends are extended as far at most.
+#: Chains are split where more words than this lie between two matches.
 LONGEST_GAP = 40
 
 
-def seeds(words: np.ndarray) -> np.ndarray:
-    """Places of the words at which a text's kept seeds begin."""
-    count = len(words) - SEED_WORDS + 1
-    if count < 1:
-        return np.zeros(0, np.int64)
-    window = min(SEED_WINDOW, count)
-    least = np.lib.stride_tricks.sliding_window_view(seed_hashes(words), window).argmin(axis=1)
-    return np.unique(least + np.arange(count - window + 1))
-
-
 def seed_hashes(words: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(words) - SEED_WORDS + 1, np.uint64)
-    for k in range(SEED_WORDS):
-        total = mix(total + words[k:len(words) - SEED_WORDS + 1 + k])
+    """The seed that begins at each word, but the last six."""
+    size = max(len(words) - SEED_SPAN + 1, 0)
+    total = np.zeros(size, np.uint64)
+    for k in SEED:
+        total = mix(total + words[k:size + k])
     return total
 
 
+def _text_seeds(words: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds of the texts that ``wanted`` marks, and whether each lies in one of them. Text i has the words from bounds[i] on."""
+    found = seed_hashes(words)
+    end = np.repeat(np.where(wanted, bounds[1:], 0), np.diff(bounds))[:len(found)]
+    return found, np.arange(len(found)) + SEED_SPAN <= end
+
+
+def _new_texts(texts: Texts, seen: set[int]) -> np.ndarray:
+    """Which texts are not in ``seen``; they are added to it."""
+    new = []
+    for own in texts.hashes(texts.offsets[:-1], texts.offsets[1:]).tolist():
+        new.append(own not in seen)
+        seen.add(own)
+    return np.array(new, bool)
+
+
+def _filter_bits(seeds: np.ndarray) -> np.ndarray:
+    """Each seed's bit in the filter of repeated seeds, which has a stretch for each part."""
+    size = FILTER_BITS >> PART_BITS
+    return (seeds >> np.uint64(64 - PART_BITS)).astype(np.int64) * size + (seeds & np.uint64(size - 1)).astype(np.int64)
+
+
+def repeated_seeds(texts: DataFrame) -> np.ndarray:
+    """A filter of fixed size with the bits of all seeds that occur more than once in the column ``text``.
+
+    Of each seed a task sends two occurrences at most, so a very frequent one is no more work than others.
+    """
+    size = FILTER_BITS >> PART_BITS
+    seen: set[int] = set()  # each task begins with an empty one
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, "text"):
+            part = Texts(chunk.column("text"))
+            starts, ends = part.spans(NOT_SPACE)
+            found, inside = _text_seeds(part.hashes(starts, ends, lower=True), part.bounds(starts), _new_texts(part, seen))
+            found = np.sort(found[inside])
+            third = np.zeros(len(found), bool)
+            third[2:] = found[2:] == found[:-2]
+            found = found[~third]
+            edges = np.searchsorted(found >> np.uint64(64 - PART_BITS), np.arange((1 << PART_BITS) + 1, dtype=np.uint64)).astype(np.int32) * 4
+            keys = pa.Array.from_buffers(pa.binary(), 1 << PART_BITS, [None, pa.py_buffer(edges.tobytes()), pa.py_buffer(found.astype(np.uint32).tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(1 << PART_BITS, dtype=np.int32)), keys], ["part", "keys"])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((n, keys) for batch in batches for n, keys in zip(batch.column("part").to_pylist(), batch.column("keys").to_pylist()))
+        for n, group in groupby(rows, lambda row: row[0]):
+            keys = np.sort(np.frombuffer(b"".join(k for _, k in group), np.uint32))
+            bits = np.zeros(size, bool)
+            bits[keys[1:][keys[1:] == keys[:-1]] & np.uint32(size - 1)] = True
+            yield pa.RecordBatch.from_pydict({"part": pa.array([n], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    marks = (texts.select("text").mapInArrow(deal, "part int, keys binary").repartition("part").sortWithinPartitions("part")
+             .mapInArrow(mark, "part int, bits binary"))
+    bits = np.zeros((1 << PART_BITS, size // 8), np.uint8)
+    for row in marks.collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.reshape(-1)
+
+
+def thin(x: np.ndarray, y: np.ndarray) -> tuple[list[int], list[int]]:
+    """The matches (x, y) without repetitions, by x; of matches at neighbouring words every seventh and the last."""
+    order = np.lexsort((x, y - x))
+    x, y = x[order], y[order]
+    new = np.ones(len(x), bool)
+    new[1:] = (np.diff(x) != 0) | (np.diff(y) != 0)
+    x, y = x[new], y[new]
+    first = np.ones(len(x), bool)
+    first[1:] = (np.diff(x) != 1) | (np.diff(y) != 1)
+    nth = np.arange(len(x))
+    nth -= np.maximum.accumulate(np.where(first, nth, 0))
+    keep = (nth % SEED_SPAN == 0) | np.append(first[1:], True)
+    x, y = x[keep], y[keep]
+    order = np.lexsort((y, x))
+    return x[order].tolist(), y[order].tolist()
+
+
 def chain(x: list[int], y: list[int]) -> list[list[int]]:
     """Numbers of the matches (x[i], y[i]) in each chain; x and y rise along a chain. The matches are sorted by x.
 
@@ -113,26 +189,83 @@ def _common(x: np.ndarray, y: np.ndarray) -> int:
     return len(x) - row.bit_count()
 
 
-def align(x: np.ndarray, y: np.ndarray, at_x: np.ndarray, at_y: np.ndarray) -> tuple[int, int, int, int, float]:
-    """Bounds of a passage in both texts, and the share of its words that are equal and in order.
-
-    ``at_x`` and ``at_y`` are the places of a chain's matches.
-    """
-    left, equal = _extension(x[:at_x[0]][::-1], y[:at_y[0]][::-1])
-    end_x, end_y = int(at_x[0]), int(at_y[0])
+def _between(x: np.ndarray, y: np.ndarray, at_x: np.ndarray, at_y: np.ndarray) -> tuple[int, int, int]:
+    """Where a chain's last match ends in both texts, and how many words from the first match on are equal and in order."""
+    equal, end_x, end_y = 0, int(at_x[0]), int(at_y[0])
     for i, j in zip(at_x.tolist(), at_y.tolist()):
         if min(i - end_x, j - end_y) < 0:  # overlaps the last match
             skip = max(end_x - i, end_y - j)
             i, j = i + skip, j + skip
-            if skip >= SEED_WORDS:
+            if skip >= SEED_RUN:
                 continue
         else:
             skip = 0
-        equal += _common(x[end_x:i], y[end_y:j]) + SEED_WORDS - skip
-        end_x, end_y = i + SEED_WORDS - skip, j + SEED_WORDS - skip
-    right, more = _extension(x[end_x:], y[end_y:])
+        equal += _common(x[end_x:i], y[end_y:j]) + SEED_RUN - skip
+        end_x, end_y = i + SEED_RUN - skip, j + SEED_RUN - skip
+    return end_x, end_y, equal
+
+
+def align(x: np.ndarray, y: np.ndarray, at_x: np.ndarray, at_y: np.ndarray) -> tuple[int, int, int, int, float]:
+    """Bounds of a passage in both texts, and the share of its words that are equal and in order.
+
+    ``at_x`` and ``at_y`` are the places of a chain's matches.
+    """
+    end_x, end_y, equal = _between(x, y, at_x, at_y)
+    left, before = _extension(x[:at_x[0]][::-1], y[:at_y[0]][::-1])
+    right, after = _extension(x[end_x:], y[end_y:])
     start_x, start_y, end_x, end_y = int(at_x[0]) - left, int(at_y[0]) - left, end_x + right, end_y + right
-    return start_x, end_x, start_y, end_y, (equal + more) / max(end_x - start_x, end_y - start_y)
+    return start_x, end_x, start_y, end_y, (before + equal + after) / max(end_x - start_x, end_y - start_y)
+
+
+def _common_starts(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Lengths of the longest common subsequences of the first 0, 1, 2 and so on words of both."""
+    size = min(len(x), len(y))
+    row, out = np.zeros(size + 1, np.int64), np.zeros(size + 1, np.int64)
+    for i in range(size):
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (y[:size] == x[i])))
+        out[i + 1] = row[i + 1]
+    return out
+
+
+def align_at_least(x: np.ndarray, y: np.ndarray, at_x: np.ndarray, at_y: np.ndarray, least_words: int,
+                   percent: int) -> tuple[int, int, int, int, float] | None:
+    """The best bounds with ``least_words`` or more at ``percent`` similarity, if there are any.
+
+    Unlike ``align`` it goes on over stretches that are less alike, and over added and missing words. At least
+    half the words up to either end are alike, from wherever one counts, so unrelated words don't fill up a short passage.
+    """
+    end_x, end_y, equal = _between(x, y, at_x, at_y)
+    begin_x, begin_y = int(at_x[0]), int(at_y[0])
+    sides = [(x[max(begin_x - least_words, 0):begin_x][::-1], y[max(begin_y - least_words, 0):begin_y][::-1]),
+             (x[end_x:end_x + least_words], y[end_y:end_y + least_words])]
+    if 100 * (equal + sum(_common(*side) for side in sides)) < percent * least_words:
+        return None
+    before, after = (_common_starts(*side) for side in sides)
+    more = np.arange(len(before))[:, None] + np.arange(len(after))
+    same, size = before[:, None] + after + equal, more + max(end_x - begin_x, end_y - begin_y)
+    ends = [np.maximum.accumulate(gain := 2 * side - np.arange(len(side))) == gain for side in (before, after)]
+    score = np.where(ends[0][:, None] & ends[1] & (more + end_x - begin_x >= least_words) & (100 * same >= percent * size), 3 * same - 2 * size, np.iinfo(np.int64).min)
+    left, right = map(int, np.unravel_index(score.argmax(), score.shape))
+    if score[left, right] == np.iinfo(np.int64).min:
+        return None
+    return begin_x - left, end_x + right, begin_y - left, end_y + right, float(same[left, right] / size[left, right])
+
+
+def similar_parts(x: np.ndarray, y: np.ndarray, at_x: np.ndarray, at_y: np.ndarray, least_words: int,
+                  percent: int) -> Iterator[tuple[int, int, int, int, float]]:
+    """Bounds and similarity of the chain's passage or, if it is not similar enough, of its parts between the longest gaps."""
+    waiting = [(0, len(at_x))]
+    while waiting:
+        i, j = waiting.pop()
+        found = align(x, y, at_x[i:j], at_y[i:j])
+        similar = 100 * found[4] >= percent
+        if not similar or found[1] - found[0] < least_words:
+            found = align_at_least(x, y, at_x[i:j], at_y[i:j], least_words, percent)
+        if found:
+            yield found
+        elif not similar and j - i > 1:
+            cut = i + 1 + int(np.maximum(np.diff(at_x[i:j]), np.diff(at_y[i:j])).argmax())
+            waiting += [(i, cut), (cut, j)]
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +274,7 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: tuple | None = None
 
     def done(pair: tuple[int, int], x: list[int], y: list[int]) -> pa.RecordBatch:
-        x, y = map(list, zip(*dict.fromkeys(zip(x, y))))  # copies of a text that several tasks have read
+        x, y = thin(np.array(x), np.array(y))  # copies of a text that several tasks have read repeat its matches
         parts = chain(x, y)
         columns = [[pair[0]] * len(parts), [pair[1]] * len(parts), [[x[i] for i in p] for p in parts], [[y[i] for i in p] for p in parts]]
         types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
@@ -200,19 +333,22 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         starts, ends = texts.spans(NOT_SPACE)
         return starts, ends, texts.hashes(starts, ends, lower=True), texts.bounds(starts).tolist()
 
+    repeated = spark.sparkContext.broadcast(repeated_seeds(source))
     seen: set[int] = set()  # each task begins with an empty one
 
     def find_seeds(column: pa.Array) -> list[pa.Array]:
         texts = Texts(column)
         _, _, words, bounds = word_hashes(texts)
-        place = []
-        for own, a, b in zip(texts.hashes(texts.offsets[:-1], texts.offsets[1:]).tolist(), bounds, bounds[1:]):
-            place.append(seeds(words[a:b] if own not in seen else words[:0]))  # copies of a text give their seeds once
-            seen.add(own)
-        hashes = [seed_hashes(words[a:b])[p] if len(p) else np.zeros(0, np.uint64) for a, b, p in zip(bounds, bounds[1:], place)]
-        offsets = pa.array(np.cumsum([0, *map(len, place)]), pa.int32())
-        return [pa.array(np.diff(bounds), pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(hashes).view(np.int64))),
-                pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(place).astype(np.int32)))]
+        bounds = np.array(bounds)
+        found, again = _text_seeds(words, bounds, _new_texts(texts, seen))  # copies of a text give their seeds once
+        bit = _filter_bits(found)
+        again &= (repeated.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+        place, hashes = np.flatnonzero(again), found[again]
+        offsets = np.searchsorted(place, bounds)
+        place = place - np.repeat(bounds[:-1], np.diff(offsets))
+        offsets = pa.array(offsets, pa.int32())
+        return [pa.array(np.diff(bounds), pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64))),
+                pa.ListArray.from_arrays(offsets, pa.array(place.astype(np.int32)))]
 
     seeded = with_text_columns(source.withColumn("length", F.length("text")), [
         StructField("words", IntegerType()), StructField("seed", ArrayType(LongType())), StructField("place", ArrayType(IntegerType()))],
@@ -226,13 +362,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     matches = places.join(sources, "seed").where("content <> text_b").select(F.col("content").alias("text_a"), "text_b", "x", "y")
     chains = (matches.repartition("text_a", "text_b").sortWithinPartitions("text_a", "text_b", "x", "y")
               .mapInArrow(_chains, "text_a long, text_b long, at_a array<int>, at_b array<int>")
-              # The first and last match of a passage lie at most a window from its ends.
-              .where(F.element_at("at_a", -1) - F.element_at("at_a", 1) + 2 * (SEED_WORDS + SEED_WINDOW) >= least_words)
               .withColumn("chain", F.monotonically_increasing_id()).checkpoint())
 
-    low = lambda at: F.greatest(F.element_at(at, 1) - LONGEST_GAP, F.lit(0))
+    reach = max(LONGEST_GAP, least_words)  # a passage may go on so far, at least, from its only match
+    low = lambda at: F.greatest(F.element_at(at, 1) - reach, F.lit(0))
     piece = lambda n: F.struct(F.col(f"text_{n}").alias("content"), F.lit(n).alias("side"), low(f"at_{n}").alias("low"),
-                               (F.element_at(f"at_{n}", -1) + SEED_WORDS + LONGEST_GAP).alias("high"))
+                               (F.element_at(f"at_{n}", -1) + SEED_SPAN + reach).alias("high"))
     pieces = chains.select("chain", F.explode(F.array(piece("a"), piece("b"))).alias("p")).select("chain", "p.*")
     texts = source.select("text", "content").where(_in_filter(spark, pieces)).dropDuplicates(["content"])
     # A text in very many chains is read for some of them at a time.
@@ -266,8 +401,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             rows = []
             for i in range(batch.num_rows):
                 part = {n: v[o[i]:o[i + 1]] for n, (o, v) in lists.items()}
-                a, b, c, d, similar = align(part["hash_a"], part["hash_b"], part["at_a"], part["at_b"])
-                if b - a >= least_words and 100 * similar >= percent:
+                for a, b, c, d, similar in similar_parts(part["hash_a"], part["hash_b"], part["at_a"], part["at_b"], least_words, percent):
                     rows.append((i, part["begin_a"][a], part["finish_a"][b - 1], part["begin_b"][c], part["finish_b"][d - 1], b - a, similar))
             if rows:
                 row, *found = zip(*rows)
@@ -278,6 +412,11 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     names = ["text_a", "text_b", "start", "end", "source_start", "source_end", "n_words", "similarity"]
     shared = aligned.mapInArrow(
         passages, "text_a long, text_b long, start long, end long, source_start long, source_end long, n_words long, similarity double")
+    # Parts of a passage that were chained apart are found within one another.
+    within = lambda p, q: (p != q) & (p["start"] >= q["start"]) & (p["end"] <= q["end"]) & (p["source_start"] >= q["source_start"]) & (p["source_end"] <= q["source_end"])
+    shared = (shared.groupBy("text_a", "text_b").agg(F.collect_list(F.struct(*names[2:])).alias("all")).withColumn("all", F.array_distinct("all"))
+              .select("text_a", "text_b", F.explode(F.filter("all", lambda p: ~F.exists("all", lambda q: within(p, q)))).alias("p"))
+              .select("text_a", "text_b", "p.*"))
     partial = (shared.join(first.select(F.col("content").alias("text_a"), F.col("first").alias(key)), "text_a")
                .join(first.select(F.col("content").alias("text_b"), F.col("first").alias("source_id")), "text_b"))
     # Of equal rows with the smallest key, one is the first and the others are copies of it.

@@ -58,3 +58,47 @@ def test_align_counts_changed_words():
     y = np.concatenate([x[:30], [1000], x[31:60], x[62:]])
     start, end, _, _, similar = align(x, y, np.array([10, 40, 80]), np.array([10, 40, 78]))
     assert (start, end) == (0, 100) and similar == 0.97
+
+
+def edited(passage, share, kinds):
+    """The passage with ``share`` of its words replaced, removed or given a new neighbour."""
+    out = list(passage)
+    for i in sorted(rng.sample(range(len(out)), int(share * len(out))), reverse=True):
+        out[i:i + 1] = {"replace": ["changed"], "remove": [], "insert": [out[i], "added"]}[rng.choice(kinds)]
+    return out
+
+
+def common(x, y):
+    row = [0] * (len(y) + 1)
+    for a in x:
+        last = 0
+        for j, b in enumerate(y, 1):
+            last, row[j] = row[j], last + 1 if a == b else max(row[j], row[j - 1])
+    return row[-1]
+
+
+def test_changed_passages_are_found_at_every_similarity(spark):
+    pairs, docs = {}, []
+    for kinds in (["replace"], ["replace", "replace", "remove", "insert"]):
+        for percent in (75, 80, 85, 90, 95):
+            for _ in range(20):
+                passage = text(70)
+                other = edited(passage, 1 - percent / 100, kinds)
+                if 100 * common(passage, other) >= 75 * max(len(passage), len(other)):
+                    pairs[len(docs)] = percent, len(kinds)
+                    docs += [text(20) + passage + text(20), text(30) + other + text(10)]
+    for step in (4, 5, 10):  # changes at equal distances leave the shortest runs of equal words
+        passage = text(60)
+        pairs[len(docs)] = step, 0
+        docs += [passage, [w if i % step else "changed" for i, w in enumerate(passage, 1)]]
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    linked = {min(r["doc_id"], r["source_id"]) for r in repeated_passages(frame).collect()}
+    missed = [pairs[i] for i in pairs if i not in linked]
+    assert len(missed) <= 0.02 * len(pairs) and not [m for m in missed if m[1] == 0 or m[0] >= 80 ], missed
+
+
+def test_unlike_words_between_two_passages_do_not_hide_them(spark):
+    first, second = text(55), text(55)
+    docs = [first + text(38) + second, first + text(38) + second]
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    assert [r["n_words"] for r in repeated_passages(frame).collect()] == [55, 55]
