@@ -2,7 +2,8 @@
 
 1. Seeds: hashes of six words out of seven in a row, the middle one left out, at every place. Texts that
    differ in every fourth word still share them. Those that occur only once are sorted out first, by a
-   filter of fixed size.
+   filter of fixed size. Where all seeds of a stretch of the least length occur again, its words together
+   are a seed too: its parts may have their first occurrences in different texts.
 2. Each seed is matched with its first occurrence in the corpus only, so a passage in many documents
    gives as many matches, not pairs of all of them.
 3. Matches between two texts that lie in the same order in both are chained; a Fenwick tree finds the
@@ -51,6 +52,16 @@ def seed_hashes(words: np.ndarray) -> np.ndarray:
     return total
 
 
+def stretch_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each ``size`` words in a row, put together from hashes of 2, 4, 8 and so on."""
+    total, span = words, 1
+    while span < size:
+        step = min(span, size - span)
+        total = mix(total[:-step] * np.uint64(0x9E3779B97F4A7C15) + total[step:])
+        span += step
+    return total
+
+
 def _text_seeds(words: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Seeds of the texts that ``wanted`` marks, and whether each lies in one of them. Text i has the words from bounds[i] on."""
     found = seed_hashes(words)
@@ -220,11 +231,16 @@ def align(x: np.ndarray, y: np.ndarray, at_x: np.ndarray, at_y: np.ndarray) -> t
 def _common_starts(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Lengths of the longest common subsequences of the first 0, 1, 2 and so on words of both."""
     size = min(len(x), len(y))
-    row, out = np.zeros(size + 1, np.int64), np.zeros(size + 1, np.int64)
-    for i in range(size):
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (y[:size] == x[i])))
-        out[i + 1] = row[i + 1]
-    return out
+    places: dict[int, int] = {}
+    for i, v in enumerate(x[:size].tolist()):
+        places[v] = places.get(v, 0) | 1 << i
+    row = full = (1 << size) - 1
+    out = [0]
+    for i, v in enumerate(y[:size].tolist(), 1):
+        hit = row & places.get(v, 0)
+        row = ((row + hit) | (row - hit)) & full
+        out.append(i - (row & (1 << i) - 1).bit_count())
+    return np.array(out)
 
 
 def align_at_least(x: np.ndarray, y: np.ndarray, at_x: np.ndarray, at_y: np.ndarray, least_words: int,
@@ -238,9 +254,9 @@ def align_at_least(x: np.ndarray, y: np.ndarray, at_x: np.ndarray, at_y: np.ndar
     begin_x, begin_y = int(at_x[0]), int(at_y[0])
     sides = [(x[max(begin_x - least_words, 0):begin_x][::-1], y[max(begin_y - least_words, 0):begin_y][::-1]),
              (x[end_x:end_x + least_words], y[end_y:end_y + least_words])]
-    if 100 * (equal + sum(_common(*side) for side in sides)) < percent * least_words:
-        return None
     before, after = (_common_starts(*side) for side in sides)
+    if 100 * (equal + before[-1] + after[-1]) < percent * least_words:
+        return None
     more = np.arange(len(before))[:, None] + np.arange(len(after))
     same, size = before[:, None] + after + equal, more + max(end_x - begin_x, end_y - begin_y)
     ends = [np.maximum.accumulate(gain := 2 * side - np.arange(len(side))) == gain for side in (before, after)]
@@ -344,6 +360,13 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         bit = _filter_bits(found)
         again &= (repeated.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
         place, hashes = np.flatnonzero(again), found[again]
+        run = max(least_words - SEED_SPAN + 1, 1)
+        total = np.concatenate(([0], np.cumsum(again)))
+        whole = np.flatnonzero(total[run:] - total[:-run] == run) if len(total) > run else place[:0]
+        if len(whole):
+            place, hashes = np.concatenate((place, whole)), np.concatenate((hashes, stretch_hashes(words, max(least_words, SEED_SPAN))[whole]))
+            order = np.argsort(place, kind="stable")
+            place, hashes = place[order], hashes[order]
         offsets = np.searchsorted(place, bounds)
         place = place - np.repeat(bounds[:-1], np.diff(offsets))
         offsets = pa.array(offsets, pa.int32())

@@ -97,6 +97,16 @@ def test_changed_passages_are_found_at_every_similarity(spark):
     assert len(missed) <= 0.02 * len(pairs) and not [m for m in missed if m[1] == 0 or m[0] >= 80 ], missed
 
 
+@pytest.mark.parametrize("ends", [(30, 30), (35, 20)])
+def test_passage_of_lines_that_occur_first_in_other_texts(spark, ends):
+    passage = text(60)
+    lines = [passage[:ends[0]], passage[ends[1]:]]
+    docs = [passage + text(40), text(40) + passage] + [text(20) + line + text(20) for line in lines for _ in range(20)]
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    found = [r for r in repeated_passages(frame).collect() if {r["doc_id"], r["source_id"]} == {0, 1}]
+    assert [r["n_words"] for r in found] == [60]
+
+
 def test_unlike_words_between_two_passages_do_not_hide_them(spark):
     first, second = text(55), text(55)
     docs = [first + text(38) + second, first + text(38) + second]
