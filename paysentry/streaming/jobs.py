@@ -40,8 +40,16 @@ class StreamPaths:
 
     @classmethod
     def of_source(cls, spark: SparkSession, name: str, source: str) -> "StreamPaths":
-        """The same folders on each call for a source, so that a later call reads only what is new there."""
+        """The same folders on each call for a source, so that a later call reads only what is new there.
+
+        A stream knows the files it has read by their paths. A source that is a single file therefore gets
+        new folders when the file is replaced, and is read whole.
+        """
         own = f"{name}-{zlib.crc32(source.rstrip('/').encode()):08x}"
+        path = spark._jvm.org.apache.hadoop.fs.Path(source)
+        status = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path)
+        if status.isFile():
+            own += f"-{status.getModificationTime()}-{status.getLen()}"
         return cls(f"{checkpoint_root(spark).rstrip('/')}/{own}-checkpoint", f"{warehouse_root(spark).rstrip('/')}/{own}-sink")
 
 

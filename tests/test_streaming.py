@@ -88,3 +88,14 @@ def test_job_reads_a_folder_and_then_only_new_files(spark, split_source, tmp_pat
             shutil.copy(f, table / f.name)
         counted = jobs.streaming_daily_fraud_counts_job(spark, str(tmp_path)).agg({"txns": "sum"}).first()[0]
         assert counted == spark.read.parquet(str(table)).select("transaction_id").distinct().count()
+
+
+def test_job_reads_a_replaced_file_whole(spark, split_source, tmp_path):
+    _, files = split_source
+    table = tmp_path / "payments.parquet"
+    for f in (files[0], files[1], files[1]):
+        shutil.copy(f, table)
+        counted = jobs.streaming_daily_fraud_counts_job(spark, str(tmp_path)).agg({"txns": "sum"}).first()[0]
+        assert counted == spark.read.parquet(str(f)).select("transaction_id").distinct().count()
+        merged = jobs.merge_payments_into_fact_job(spark, str(tmp_path)).select("transaction_id")
+        assert sorted(merged.collect()) == sorted(spark.read.parquet(str(f)).select("transaction_id").distinct().collect())
