@@ -1,6 +1,6 @@
 """Rules that tell usable documents from junk, from counts in a text and a comparison with trusted texts.
 
-The comparison is a log-likelihood ratio: the corpus and a sample of trusted documents each give a
+The comparison is a log-likelihood ratio: the corpus and its trusted documents each give a
 multinomial over hashed endings of words (character trigrams). A document's score is the mean logarithm of trusted
 over corpus probability, so long texts are not favoured. Everything runs as DataFrame expressions.
 """
@@ -68,16 +68,16 @@ def _buckets(words: Column) -> Column:
     return F.transform(words, lambda w: F.pmod(F.xxhash64(F.right(w, F.lit(3))), F.lit(BUCKETS)).cast("int"))
 
 
-def ratio_table(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 20_000) -> Column:
+def ratio_table(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> Column:
     """An array of the log ratio of each bucket, as a constant column.
 
-    The corpus side counts every document; the trusted side those of ``sample`` keys of ``trusted``, the
-    ones with the smallest hash. Without trusted documents all ratios are 0.
+    The corpus side counts every document, the trusted side every one whose key is in ``trusted``. Without
+    trusted documents all ratios are 0.
     """
-    picked = trusted.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(sample)
-
-    both = (docs.join(F.broadcast(picked.withColumn("_trusted", F.lit(1))), key, "left")
-            .select(F.explode(_buckets(split_words(F.coalesce(F.col(text), F.lit(""))))).alias("bucket"), "_trusted")
+    picked = trusted.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_trusted", F.lit(1))
+    # Where the join has to move the documents, two bytes a word are less than the text.
+    found = docs.select(key, _once(_buckets(split_words(F.coalesce(F.col(text), F.lit("")))).cast("array<smallint>")).alias("_found"))
+    both = (found.join(picked, key, "left").select(F.explode("_found").alias("bucket"), "_trusted")
             .groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("_trusted").alias("target")))
     total = both.agg(F.sum("corpus").alias("all_corpus"), F.sum("target").alias("all_target"))
     share = lambda name: (F.col(name) + 0.5) / (F.col(f"all_{name}") + 0.5 * BUCKETS)

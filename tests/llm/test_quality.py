@@ -39,6 +39,11 @@ def test_rules_without_trusted_documents_or_rows(spark):
     assert apply_quality_rules(none, docs).count() == 0
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    assert apply_quality_rules(docs, docs).where("log_ratio <> 0").count() == 0
+
+
 def test_rules_keep_good_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = document_quality_rules_job(spark, sf001).join(labels, "doc_id").where("not base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
