@@ -125,8 +125,7 @@ def production_model_export(features: DataFrame, risk_model: DataFrame, path: st
     """Refit scaler and logistic model on all rows and write them in stored-model layout."""
     model, _ = md.fit_logistic(features)
     spark = features.sparkSession
-    write_table(model_table(model, stored_phrases(risk_model), spark), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_table(model_table(model, stored_phrases(risk_model), spark), path))
 
 
 def risk_scoring(payments: DataFrame, payers: DataFrame, risk_model: DataFrame, path: str) -> dict:
@@ -144,8 +143,7 @@ def risk_scoring(payments: DataFrame, payers: DataFrame, risk_model: DataFrame,
     production, _ = md.fit_logistic(features)
     model = with_phrases(production, stored_phrases(risk_model))
     scored = score(known_sender_payments(payments, payers), model)
-    write_table(risk_scores_table(scored), path)
-    published = payments.sparkSession.read.parquet(path)
+    published = payments.sparkSession.read.parquet(write_table(risk_scores_table(scored), path))
     sample = (published.where(F.col("risk_tier") == "High")
               .select("transaction_id", "risk_score", "reason_codes").orderBy("transaction_id").limit(5))
     out = {"holdout": holdout, "catch_rates": catch, "sample": sample}

@@ -8,16 +8,21 @@ to it on ``date_id``, ``user_id`` and ``receiver_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions.columns import (date_key, day_name, month_name, pct,
                                          weekend_flag)
 from paysentry.operators.dedupe import distinct_payments
-from paysentry.schemas import FACT_COLUMNS, LABEL_COLUMNS, SCHEMAS
+from paysentry.schemas import FACT_COLUMNS, FACT_SCHEMA, LABEL_COLUMNS, SCHEMAS
 from paysentry.session import warehouse_root
-from paysentry.sources.tables import read_table
-from paysentry.sources.warehouse import table_location, write_table
+from paysentry.sources.tables import read_csv_table, read_table, table_path
+from paysentry.sources.warehouse import read_warehouse_table, table_location, write_table
+
+#: Leading digits of a date's key that name a partition of the fact table: 6 for months, 8 for days, which suit
+#: tables of many terabytes. Stored tables keep the partitions that they were built with.
+PARTITION_DIGITS = 6
+WAREHOUSE_TABLES = ["payments", "payers", "merchants"]
 
 
 def fact_transactions(payments: DataFrame) -> DataFrame:
@@ -64,8 +69,17 @@ def build_star_schema(payments: DataFrame, payers: DataFrame, merchants: DataFra
     write_table(dim_date(payments), table_location(root, "dim_date"))
     write_table(dim_users(payers), table_location(root, "dim_users"))
     write_table(dim_merchants(merchants), table_location(root, "dim_merchants"))
-    fact_path = write_table(fact_transactions(payments), table_location(root, "fact_transactions"))
-    return spark.read.parquet(fact_path)
+    write_table(fact_transactions(payments), table_location(root, "fact_transactions"), fact_partition())
+    return read_fact(spark, table_location(root, "fact_transactions"))
+
+
+def fact_partition() -> Column:
+    """The fact table's partitions, of which late payments change few."""
+    return F.coalesce(F.left("date_id", F.lit(PARTITION_DIGITS)), F.lit("undated"))
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    return read_warehouse_table(spark, path, FACT_SCHEMA)
 
 
 def load_warehouse(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
@@ -76,17 +90,28 @@ def load_warehouse(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
     become the table ``label_profile``. Returns one row per table with its
     stored row and column counts.
     """
-    shapes = []
-    for name in ("payments", "payers", "merchants"):
-        path = write_table(read_table(spark, raw_dir, name), table_location(root, name))
-        stored = spark.read.parquet(path)
-        shapes.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count",
-                              F.lit(len(stored.columns)).alias("column_count")))
-    write_table(label_profile(spark.read.parquet(table_location(root, "payments"))), table_location(root, "label_profile"))
+    stored = _store_tables({name: read_table(spark, raw_dir, name) for name in WAREHOUSE_TABLES}, root)
+    write_table(label_profile(stored["payments"]), table_location(root, "label_profile"))
+    shapes = [table.agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count", F.lit(len(table.columns)).alias("column_count"))
+              for name, table in stored.items()]
     return shapes[0].unionByName(shapes[1]).unionByName(shapes[2])
 
 
+def load_csv_exports(spark: SparkSession, export_dir: str, root: str) -> DataFrame:
+    """Store the exports ``payments.csv``, ``payers.csv`` and ``merchants.csv`` as typed warehouse tables.
+
+    Each replaces its earlier copy and keeps all delivered rows. Returns the stored payments.
+    """
+    tables = {name: read_csv_table(spark, table_path(export_dir, name, "csv"), name) for name in WAREHOUSE_TABLES}
+    return _store_tables(tables, root)["payments"]
+
+
+def _store_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    return {name: table.sparkSession.read.schema(SCHEMAS[name]).parquet(write_table(table, table_location(root, name)))
+            for name, table in tables.items()}
+
+
 def label_profile(payments: DataFrame) -> DataFrame:
     """Rows per fraud label of the stored payments and the overall fraud rate (2 decimals)."""
     counts = payments.groupBy("is_fraud").agg(F.count(F.lit(1)).alias("rows"))
@@ -153,15 +178,9 @@ def apply_label_updates(fact: DataFrame, fraud_labels: DataFrame) -> DataFrame:
 
 
 def apply_label_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact table and update its labels to the delivered ones.
-
-    The new rows are stored beside the fact table before they replace it, as a table can't be read while
-    it is overwritten.
-    """
-    root = table_location(warehouse_root(spark), "star")
-    fact_path = write_table(fact_transactions(read_table(spark, data_dir, "payments")),
-                            table_location(root, "fact_transactions"))
-    updated = apply_label_updates(spark.read.parquet(fact_path), read_table(spark, data_dir, "fraud_labels"))
-    staged = spark.read.parquet(write_table(updated, table_location(root, "fact_transactions_staged")))
-    write_table(staged, fact_path)
-    return spark.read.parquet(fact_path).select("transaction_id", "is_fraud", "label_source")
+    """Build the fact table and update its labels to the delivered ones. Returns each label and its source."""
+    path = table_location(warehouse_root(spark), "star/fact_transactions")
+    write_table(fact_transactions(read_table(spark, data_dir, "payments")), path, fact_partition())
+    updated = apply_label_updates(read_fact(spark, path), read_table(spark, data_dir, "fraud_labels"))
+    write_table(updated.select(*FACT_COLUMNS), path, fact_partition())
+    return updated.select("transaction_id", "is_fraud", "label_source")

@@ -56,6 +56,8 @@ FACT_COLUMNS = ["transaction_id", "user_id", "receiver_id", "date_id", "amount",
                 "is_night_transaction", "new_device_flag", "ip_location_mismatch",
                 "transaction_velocity", "amount_deviation_score", "is_fraud"]
 
+FACT_SCHEMA = StructType([StructField("date_id", StringType()) if c == "date_id" else PAYMENTS[c] for c in FACT_COLUMNS])
+
 # Columns of the published risk_scores table, in order.
 RISK_SCORE_COLUMNS = ["transaction_id", "user_id", "receiver_id", "amount", "date", "is_fraud",
                       "risk_score", "risk_tier", "reason_codes"]

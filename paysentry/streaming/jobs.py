@@ -14,6 +14,7 @@ broadcasts) is available, and written to a restart-safe sink
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from dataclasses import dataclass
 
@@ -24,9 +25,11 @@ from paysentry.functions.columns import date_key, pct, round_half_up
 from paysentry.operators.features import known_sender_payments
 from paysentry.operators.joins import lookup_join
 from paysentry.operators.scoring import StoredModel, load_model, score
+from paysentry.plans.warehouse import fact_partition, read_fact
 from paysentry.schemas import FACT_COLUMNS, PAYMENTS
 from paysentry.session import checkpoint_root, warehouse_root
-from paysentry.sources.tables import read_table, table_path
+from paysentry.sources.tables import read_table, table_files, table_path
+from paysentry.sources.warehouse import current_folders, merge_rows, read_warehouse_table, write_table
 from paysentry.streaming import sinks
 
 MONEY = "decimal(20,2)"
@@ -39,18 +42,24 @@ class StreamPaths:
     sink: str
 
     @classmethod
-    def of_source(cls, spark: SparkSession, name: str, source: str) -> "StreamPaths":
+    def of_source(cls, spark: SparkSession, name: str, source: str, *lookups: str) -> "StreamPaths":
         """The same folders on each call for a source, so that a later call reads only what is new there.
 
-        A stream knows the files it has read by their paths. A source that is a single file therefore gets
-        new folders when the file is replaced, and is read whole.
+        A stream never takes back what it has read. If a file that an earlier call found has been removed or
+        replaced, or a table that the payments are looked up in (``lookups``) has changed, the folders are new
+        ones and the source is read whole.
         """
-        own = f"{name}-{zlib.crc32(source.rstrip('/').encode()):08x}"
-        path = spark._jvm.org.apache.hadoop.fs.Path(source)
-        status = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path)
-        if status.isFile():
-            own += f"-{status.getModificationTime()}-{status.getLen()}"
-        return cls(f"{checkpoint_root(spark).rstrip('/')}/{own}-checkpoint", f"{warehouse_root(spark).rstrip('/')}/{own}-sink")
+        key = "\n".join([source, *lookups, *(f for path in lookups for f in table_files(spark, path))])
+        own = f"{name}-{zlib.crc32(key.encode()):08x}"
+        known = f"{checkpoint_root(spark).rstrip('/')}/{own}-files"
+        files = set(table_files(spark, source))
+        run = None
+        if current_folders(spark, known):
+            last = read_warehouse_table(spark, known).collect()
+            run = last[0]["run"] if {r["file"] for r in last} <= files else None
+        run = run or uuid.uuid4().hex[:8]
+        write_table(spark.createDataFrame([(run, f) for f in sorted(files)], "run string, file string"), known)
+        return cls(f"{checkpoint_root(spark).rstrip('/')}/{own}-{run}-checkpoint", f"{warehouse_root(spark).rstrip('/')}/{own}-{run}-sink")
 
 
 def payment_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -67,13 +76,17 @@ def payment_stream(spark: SparkSession, path: str, files_per_batch: int | None =
 
 
 def _run(stream: DataFrame, paths: StreamPaths, transform) -> None:
+    _run_batches(stream, paths, sinks.batch_writer(paths.sink, transform))
+
+
+def _run_batches(stream: DataFrame, paths: StreamPaths, write) -> None:
     """Process everything available now, then stop (a restart resumes from the checkpoint).
 
     The state, one entry for each transaction, is kept on disk.
     """
     stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass",
                                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    (stream.writeStream.foreachBatch(sinks.batch_writer(paths.sink, transform))
+    (stream.writeStream.foreachBatch(write)
      .option("checkpointLocation", paths.checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
@@ -183,22 +196,21 @@ def read_risk_scores(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def fact_rows(batch: DataFrame) -> DataFrame:
-    return (batch.dropDuplicates(["transaction_id"])
-            .withColumn("date_id", date_key(F.col("date"))).select(*FACT_COLUMNS))
+    """One fact row per transaction. Should its repeats differ, the greatest row counts, in whatever order they came."""
+    rows = batch.withColumn("date_id", date_key(F.col("date"))).select(*FACT_COLUMNS)
+    row = F.max(F.struct(*FACT_COLUMNS)).alias("row")
+    return rows.groupBy("transaction_id").agg(row).select("row.*")
 
 
 def run_fact_merge(spark: SparkSession, source: str, paths: StreamPaths,
                    files_per_batch: int | None = None) -> None:
-    """Merge each arriving batch into the fact table by ``transaction_id``.
+    """Merge each arriving batch into the stored fact table ``paths.sink`` by ``transaction_id``.
 
-    A batch writes its rows as the newest version of their ids; readers keep
-    each id's latest version, so a known id is replaced and a new id inserted.
+    The table may be one that ``build_star_schema`` has stored, or a new one. A batch that is merged twice,
+    as after a failure before the stream noted its end, changes nothing.
     """
-    _run(payment_stream(spark, source, files_per_batch), paths, fact_rows)
-
-
-def read_fact(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return sinks.read_latest(spark, paths.sink, ["transaction_id"], FACT_COLUMNS)
+    _run_batches(payment_stream(spark, source, files_per_batch), paths,
+                 lambda batch, _: merge_rows(fact_rows(batch), paths.sink, "transaction_id", fact_partition()))
 
 
 # Jobs over a folder of raw tables -------------------------------------------------------
@@ -217,14 +229,14 @@ def streaming_velocity_alerts_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def streaming_segment_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = StreamPaths.of_source(spark, "segment_rates", table_path(data_dir, "payments"))
+    paths = StreamPaths.of_source(spark, "segment_rates", table_path(data_dir, "payments"), table_path(data_dir, "merchants"))
     run_segment_rates(spark, table_path(data_dir, "payments"), read_table(spark, data_dir, "merchants"),
                       paths)
     return read_segment_rates(spark, paths)
 
 
 def streaming_risk_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = StreamPaths.of_source(spark, "risk_scoring", table_path(data_dir, "payments"))
+    paths = StreamPaths.of_source(spark, "risk_scoring", *(table_path(data_dir, t) for t in ("payments", "payers", "risk_model")))
     model = load_model(read_table(spark, data_dir, "risk_model"))
     run_risk_scoring(spark, table_path(data_dir, "payments"), read_table(spark, data_dir, "payers"),
                      model, paths)
@@ -232,6 +244,6 @@ def streaming_risk_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_payments_into_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = StreamPaths.of_source(spark, "fact_merge", table_path(data_dir, "payments"))
+    paths = StreamPaths.of_source(spark, "fact_transactions", table_path(data_dir, "payments"))
     run_fact_merge(spark, table_path(data_dir, "payments"), paths)
-    return read_fact(spark, paths)
+    return read_fact(spark, paths.sink)

@@ -8,8 +8,7 @@ streaming checkpoint (offsets and de-duplication state) decides where a
 restart resumes.
 
 Readers fold the folders back into one table: *additive* sinks sum each
-key's per-batch deltas; *upsert* sinks keep each key's row from the latest
-batch.
+key's per-batch deltas; *appended* sinks keep every batch's rows.
 """
 
 from __future__ import annotations
@@ -39,14 +38,5 @@ def read_additive(spark: SparkSession, sink: str, keys: list[str], measures: lis
     return deltas.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def read_latest(spark: SparkSession, sink: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """Each key's row from its latest batch."""
-    rows = spark.read.parquet(sink)
-    values = [c for c in columns if c not in keys]
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__row"))
-    return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values]).select(*columns)
-
-
 def read_appended(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(sink).select(*columns)

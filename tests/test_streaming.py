@@ -10,6 +10,7 @@ from compare import assert_same_rows
 from paysentry.operators.scoring import load_model
 from paysentry.plans.reference import reference_sql
 from paysentry.plans.reports import merchant_segment_rates
+from paysentry.plans.warehouse import build_star_schema, read_fact
 from paysentry.sources.tables import read_table
 from paysentry.streaming import jobs
 
@@ -47,13 +48,13 @@ def test_restart_gives_whole_table_result(spark, split_source, tmp_path, name):
     runners = {
         "streaming_daily_fraud_counts": (jobs.run_daily_fraud_counts, jobs.read_daily_fraud_counts),
         "streaming_velocity_alerts": (jobs.run_velocity_alerts, jobs.read_velocity_alerts),
-        "merge_payments_into_fact": (jobs.run_fact_merge, jobs.read_fact),
+        "merge_payments_into_fact": (jobs.run_fact_merge, lambda spark, paths: read_fact(spark, paths.sink)),
     }
     run, read = runners[name]
     paths, first = _run_in_two_parts(
         spark, files, tmp_path, lambda src, p: run(spark, src, p, files_per_batch=1),
         lambda p: read(spark, p))
-    batches = [d for d in Path(paths.sink).iterdir() if d.name.startswith("batch_id=")]
+    batches = [d for d in Path(paths.sink).iterdir() if d.name.startswith(("batch_id=", "all-", "part-"))]
     assert len(batches) == len(files)
     assert_same_rows(read(spark, paths), data_dir, reference_sql(name))
 
@@ -99,3 +100,39 @@ def test_job_reads_a_replaced_file_whole(spark, split_source, tmp_path):
         assert counted == spark.read.parquet(str(f)).select("transaction_id").distinct().count()
         merged = jobs.merge_payments_into_fact_job(spark, str(tmp_path)).select("transaction_id")
         assert sorted(merged.collect()) == sorted(spark.read.parquet(str(f)).select("transaction_id").distinct().collect())
+
+
+def test_job_starts_afresh_when_read_files_are_gone(spark, split_source, tmp_path):
+    _, files = split_source
+    table = tmp_path / "payments.parquet"
+    table.mkdir()
+    for part in (files[:3], files[3:]):
+        for f in table.iterdir():
+            f.unlink()
+        for f in part:
+            shutil.copy(f, table / f.name)
+        counted = jobs.streaming_daily_fraud_counts_job(spark, str(tmp_path)).agg({"txns": "sum"}).first()[0]
+        assert counted == spark.read.parquet(str(table)).select("transaction_id").distinct().count()
+
+
+def test_scores_follow_a_changed_model(spark, split_source, tmp_path):
+    data_dir, files = split_source
+    shutil.copy(files[0], tmp_path / "payments.parquet")
+    read_table(spark, data_dir, "payers").write.parquet(str(tmp_path / "payers.parquet"))
+    model = read_table(spark, data_dir, "risk_model")
+    means = []
+    for sign in (1, -1):
+        model.selectExpr("* EXCEPT (coefficient)", f"{sign} * coefficient AS coefficient").write.mode("overwrite").parquet(str(tmp_path / "risk_model.parquet"))
+        means.append(jobs.streaming_risk_scoring_job(spark, str(tmp_path)).agg({"risk_score": "avg"}).first()[0])
+    assert means[0] + means[1] == pytest.approx(100, abs=0.01) and means[0] != pytest.approx(means[1])
+
+
+def test_batches_change_the_stored_fact_table(spark, split_source, tmp_path):
+    data_dir, files = split_source
+    payments, payers, merchants = (read_table(spark, data_dir, t) for t in ("payments", "payers", "merchants"))
+    # Labels of the first build are wrong on purpose, and a day is missing.
+    old = payments.where("date <> DATE '2024-02-02'").withColumn("is_fraud", payments["is_fraud"] + 7)
+    build_star_schema(old, payers, merchants, str(tmp_path / "star"))
+    paths = jobs.StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "star/fact_transactions"))
+    jobs.run_fact_merge(spark, str(files[0].parent), paths)
+    assert_same_rows(read_fact(spark, paths.sink), data_dir, reference_sql("merge_payments_into_fact"))
