@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paysentry.functions.columns import pct
 from paysentry.operators import evaluation as ev
 from paysentry.operators.features import feature_matrix, known_sender_payments
+from paysentry.operators.isotonic import isotonic_fit
 from paysentry.operators.joins import lookup_join
 from paysentry.operators.results import bounded_result
 from paysentry.operators.scoring import (StoredModel, load_model, score, score_ranks,
@@ -300,6 +301,22 @@ def score_with_stored_model_job(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def calibrated_fraud_probability(scored: DataFrame) -> DataFrame:
+    """The share of frauds at each stored-model probability ``p``, as a function that never falls.
+
+    Class weights make ``p`` far greater than the chance of fraud. The function is the isotonic regression of
+    the labels on ``p`` over all scored rows, so its mean is the share of frauds.
+    """
+    checkpoint_root(scored.sparkSession)
+    scored = scored.select("transaction_id", "p", "is_fraud").checkpoint()
+    fitted = isotonic_fit(ev.probability_histogram(scored).checkpoint())
+    return scored.join(fitted.select("p", F.col("fitted").alias("fraud_probability")), "p").select("transaction_id", "p", "fraud_probability")
+
+
+def calibrated_fraud_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calibrated_fraud_probability(_inputs(spark, data_dir)[0])
+
+
 def imbalance_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = known_sender_payments(read_table(spark, data_dir, "payments"),
                                  read_table(spark, data_dir, "payers"))
