@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysentry.functions.columns import round_half_even
-from paysentry.operators.ordering import linear_percentiles, running_totals
+from paysentry.operators.ordering import grouped_linear_percentiles, linear_percentiles, running_totals
 
 REVIEW_SHARES = [1, 3, 5, 10, 20]
 F1_EPSILON = 1e-9
@@ -85,6 +85,23 @@ def roc_auc(hist: DataFrame, buckets: int | None = None) -> DataFrame:
                              F.col("num").cast("double") / den).alias("roc_auc"))
 
 
+def grouped_roc_auc(hist: DataFrame, group: str) -> DataFrame:
+    """``roc_auc`` for each group of a histogram with a row per group and probability; null if a class is empty."""
+    cum = running_totals(hist.withColumn("neg", F.col("n") - F.col("pos")), "p", ["neg"], group_col=group)
+    pairs = F.sum(F.col("pos").cast("decimal(38,0)") * (2 * F.col("neg_before") + F.col("neg")).cast("decimal(38,0)"))
+    sums = cum.groupBy(group).agg(pairs.cast("double").alias("pairs"), (2.0 * F.sum("pos") * F.sum("neg")).alias("all"))
+    return sums.select(group, F.try_divide("pairs", "all").alias("roc_auc"))
+
+
+def grouped_catch_rates(hist: DataFrame, group: str, quantile: float) -> DataFrame:
+    """The share of each group's frauds, in percent, at or above that quantile of its probabilities; null without frauds."""
+    cut = F.lit(None).cast("double")
+    for name, values in grouped_linear_percentiles(hist, group, "p", "n", [quantile]).items():
+        cut = F.when(F.col(group) == F.lit(name), F.lit(values[quantile])).otherwise(cut)
+    caught = F.sum(F.when(F.col("p") >= cut, F.col("pos")).otherwise(0))
+    return hist.groupBy(group).agg(F.try_divide(100.0 * caught, F.sum("pos")).alias("catch_rate_pct"))
+
+
 def cutoffs(hist: DataFrame, shares: list[int] | None = None,
             buckets: int | None = None) -> dict[int, float | None]:
     """Exact cutoff per review share: percentile ``100 - share`` of ``p``."""

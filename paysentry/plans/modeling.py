@@ -7,15 +7,17 @@ features and the label) and one stratified split with seed 42.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.functions.columns import round_half_even
 from paysentry.operators import evaluation as ev
 from paysentry.operators import models as md
-from paysentry.operators.features import MODEL_FEATURES, feature_matrix, known_sender_payments
+from paysentry.operators.features import MODEL_FEATURES, feature, feature_matrix, known_sender_payments
 from paysentry.operators.results import bounded_result
 from paysentry.operators.scoring import StoredModel, Term, load_model, probability, score
+from paysentry.operators.tree_reasons import contribution_reasons, contributions, tree_leaves
 from paysentry.plans.risk import risk_scores_table
 from paysentry.session import checkpoint_root, warehouse_root
 from paysentry.sources.tables import read_table
@@ -152,6 +154,76 @@ def risk_scoring(payments: DataFrame, payers: DataFrame, risk_model: DataFrame,
     return stored | {"risk_scores": published}
 
 
+def tree_reason_codes(features: DataFrame, risk_model: DataFrame) -> DataFrame:
+    """Boosted trees fitted to all rows, and each row's score taken apart by feature.
+
+    ``margin`` is the log-odds of fraud, ``base_value`` its mean with no feature known, and the
+    ``contributions``, in the stored model's order, make up the difference. The reasons use its phrases.
+    """
+    spark = features.sparkSession
+    stored = load_model(risk_model)
+    model = md.fit_boosted(features, stored.features)
+    leaves = tree_leaves(spark, model)
+    scored = model.transform(md.assemble(features, stored.features))
+    explained = scored.select("transaction_id", (2 * vector_to_array("rawPrediction")[1]).alias("margin"),
+                              F.lit(sum(leaf.expected for leaf in leaves)).alias("base_value"),
+                              contributions(leaves, stored.features).alias("contributions"))
+    return explained.withColumn("reason_codes", contribution_reasons(F.col("contributions"), stored))
+
+
+def monthly_backtest(features: DataFrame) -> DataFrame:
+    """The logistic model as it would have run: fitted to all earlier months, tested on the next.
+
+    ``features`` has the model's features, ``is_fraud`` and ``month``. One row per month but the first. Figures
+    that a month's labels can't give are null, and so are both if the earlier months lack a label.
+    """
+    spark = features.sparkSession
+    counts = {}
+    for r in features.groupBy("month").pivot(md.LABEL, [0, 1]).count().na.fill(0).orderBy("month").collect():
+        counts[r["month"]] = (r["0"], r["1"])
+    months = list(counts)
+    p, rows = F.lit(None).cast("double"), []
+    for i, month in enumerate(months[1:], 1):
+        genuine, frauds = (sum(counts[m][k] for m in months[:i]) for k in (0, 1))
+        rows.append((month, genuine + frauds, sum(counts[month]), counts[month][1]))
+        if genuine and frauds:
+            model, _ = md.fit_logistic(features.where(F.col("month") < F.lit(month)))
+            p = F.when(F.col("month") == F.lit(month), probability(model, precomputed=True)).otherwise(p)
+    months_table = spark.createDataFrame(rows, "month_start date, train_rows long, test_rows long, frauds long")
+    scored = features.select("month", p.alias("p"), md.LABEL).where("p IS NOT NULL")
+    hist = scored.groupBy("month", "p").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(md.LABEL) == 1).alias("pos")).checkpoint()
+    figures = ev.grouped_roc_auc(hist, "month").join(ev.grouped_catch_rates(hist, "month", 0.95), "month", "left")
+    return (months_table.join(figures, F.col("month") == F.col("month_start"), "left")
+            .select("month_start", "train_rows", "test_rows", "frauds", "roc_auc", "catch_rate_pct"))
+
+
+def assign_three_parts(rows: DataFrame) -> DataFrame:
+    """Add ``part``: ``holdout`` (a fifth), ``validation`` (a fifth of the rest) or ``train``, stratified by label."""
+    checkpoint_root(rows.sparkSession)
+    first = md.assign_split(rows).checkpoint()
+    rest = md.assign_split(first.where("split = 'train'").drop("split"), seed=f"{md.SPLIT_SEED}-validation")
+    return (first.where("split = 'test'").withColumn("split", F.lit("holdout"))
+            .unionByName(rest.withColumn("split", F.when(F.col("split") == "test", "validation").otherwise("train")))
+            .withColumnRenamed("split", "part"))
+
+
+def three_way_evaluation(parts: DataFrame) -> DataFrame:
+    """The threshold that is best on validation rows, and what it achieves on the holdout.
+
+    The holdout has no influence on the model or the threshold, so its figures are not flattered.
+    """
+    sizes = {r["part"]: r["count"] for r in parts.groupBy("part").count().collect()}
+    model, _ = md.fit_logistic(parts.where("part = 'train'"))
+    validation, holdout = (logistic_probabilities(model, parts.where(F.col("part") == part)).checkpoint() for part in ("validation", "holdout"))
+    best = ev.best_threshold(ev.pr_curve(ev.probability_histogram(validation, "probability").checkpoint())).first()
+    on_holdout = ev.classification_metrics(holdout, best["threshold"], "probability").first()
+    auc = ev.roc_auc(ev.probability_histogram(holdout, "probability")).first()["roc_auc"]
+    row = (*(sizes.get(part, 0) for part in ("train", "validation", "holdout")), best["threshold"], best["f1"],
+           on_holdout["precision"], on_holdout["recall"], on_holdout["f1"], auc)
+    return parts.sparkSession.createDataFrame([row], "train_rows long, validation_rows long, holdout_rows long, threshold double,"
+                                                     " validation_f1 double, precision double, recall double, f1 double, roc_auc double")
+
+
 # Jobs over a folder of raw tables -------------------------------------------------------
 
 
@@ -219,3 +291,19 @@ def risk_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = risk_scoring(payments, payers, read_table(spark, data_dir, "risk_model"),
                        table_location(warehouse_root(spark), "risk_scores_refit"))
     return out["risk_scores"]
+
+
+def tree_reason_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return tree_reason_codes(feature_matrix(*_pay(spark, data_dir)).checkpoint(), read_table(spark, data_dir, "risk_model"))
+
+
+def monthly_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    month = F.trunc("date", "month").alias("month")
+    rows = known_sender_payments(*_pay(spark, data_dir)).select(month, *[feature(f).alias(f) for f in MODEL_FEATURES], "is_fraud")
+    return monthly_backtest(rows.checkpoint())
+
+
+def three_way_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return three_way_evaluation(assign_three_parts(feature_matrix(*_pay(spark, data_dir))).checkpoint())
