@@ -152,33 +152,56 @@ def user_snapshot(payments: DataFrame, payers: DataFrame) -> DataFrame:
     return joined.select("transaction_id", *[dst for _, dst in SNAPSHOT_FIELDS])
 
 
-def enrich_raw_payments(raw: DataFrame, payers: DataFrame) -> DataFrame:
+def sender_sequence(payments: DataFrame, window_minutes: int = 60, cap: int = 4) -> DataFrame:
+    """Add ``time_since_last_txn_min`` and ``transaction_velocity`` to distinct payments, in one pass.
+
+    Both are as in :func:`minutes_since_previous` and :func:`transaction_velocity`. Payments are dealt by sender
+    and day. The last hour of each day is also copied into the next one, whose first payments look back on it;
+    the time of the payment before that comes from a summary of the sender's days.
+    """
+    span = window_minutes * MICROS_PER_MINUTE
+    rows = (payments.withColumn("__us", epoch_micros(F.col("timestamp")))
+            .withColumn("__day", F.floor(F.col("__us") / F.lit(MICROS_PER_DAY))))
+    late = F.col("__us") >= (F.col("__day") + 1) * F.lit(MICROS_PER_DAY) - F.lit(span)
+    days = F.when(late, F.array("__day", F.col("__day") + 1)).otherwise(F.array("__day"))
+    dealt = rows.withColumn("__in", F.explode(days))
+    by_time = Window.partitionBy("user_id", "__in").orderBy("__us")
+    seen = (dealt.withColumn("__prev", F.lag("__us").over(Window.partitionBy("user_id", "__in").orderBy("__us", "transaction_id")))
+            .withColumn("__n", F.count(F.lit(1)).over(by_time.rangeBetween(-span, -1)))
+            .where("__in = __day").drop("__in"))
+    last = payments.select("user_id", epoch_micros(F.col("timestamp")).alias("__us")).groupBy(
+        "user_id", F.floor(F.col("__us") / F.lit(MICROS_PER_DAY)).alias("__day")).agg(F.max("__us").alias("__last"))
+    # One row for each day on which a sender paid.
+    carried = last.select("user_id", "__day", F.lag("__last").over(Window.partitionBy("user_id").orderBy("__day")).alias("__carry"))
+    gap = (F.col("__us") - F.coalesce("__prev", "__carry")).cast("double") / F.lit(float(MICROS_PER_MINUTE))
+    return (seen.join(carried, ["user_id", "__day"], "left").withColumn("time_since_last_txn_min", gap)
+            .withColumn("transaction_velocity", F.least(F.col("__n"), F.lit(cap)).cast("int"))
+            .select(*payments.columns, "time_since_last_txn_min", "transaction_velocity"))
+
+
+ENRICHED_COLUMNS = ["transaction_id", "date", "hour_of_day", "day_of_week", "is_weekend", "is_night_transaction",
+                    "time_since_last_txn_min", "transaction_velocity", *[dst for _, dst in SNAPSHOT_FIELDS],
+                    "amount_deviation_score", "recurring_payment_flag", "transaction_frequency_score"]
+
+
+def enrich_raw_payments(raw: DataFrame, payers: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Rebuild every derived payment column from a bare log and the payer profiles.
 
     Uses only ``transaction_id``, ``user_id``, ``timestamp``, ``amount`` and
-    ``transaction_type`` of ``raw``.
+    ``transaction_type`` of ``raw``. ``keep`` names columns of ``raw`` to return as well.
     """
-    bare = distinct_payments(raw, ["user_id", "timestamp", "amount", "transaction_type"])
+    keep = [c for c in keep or [] if c != "transaction_id"]
+    bare = distinct_payments(raw, ["user_id", "timestamp", "amount", "transaction_type", *keep])
+    rows = lookup_join(sender_sequence(bare), _profile(payers), "user_id", "user_id", "left")
     ts = F.col("timestamp")
     d = F.to_date(ts)
-    calendar = bare.select(
-        "transaction_id", "user_id", "amount", "transaction_type",
-        d.alias("date"), F.hour(ts).alias("hour_of_day"), day_name(d).alias("day_of_week"),
-        weekend_flag(d).alias("is_weekend"), night_flag(F.hour(ts)).alias("is_night_transaction"))
-    since = _minutes_since_previous(bare, MICROS_PER_DAY).select(
-        "transaction_id", F.col("minutes").alias("time_since_last_txn_min"))
-    velocity = _velocity(bare, 60, 4).select(
-        "transaction_id", F.col("velocity").alias("transaction_velocity"))
-    with_profile = lookup_join(calendar, _profile(payers), "user_id", "user_id", "left")
-    out = (with_profile.join(since, "transaction_id", "left")
-           .join(velocity, "transaction_id", "left"))
-    return out.select(
-        "transaction_id", "date", "hour_of_day", "day_of_week", "is_weekend",
-        "is_night_transaction", "time_since_last_txn_min", "transaction_velocity",
-        *[dst for _, dst in SNAPSHOT_FIELDS],
-        amount_deviation(F.col("amount"), F.col("user_avg_txn_value")).alias("amount_deviation_score"),
-        recurring_flag(F.col("transaction_type")).alias("recurring_payment_flag"),
-        frequency_score(F.col("user_avg_monthly_txn")).alias("transaction_frequency_score"))
+    derived = {
+        "date": d, "hour_of_day": F.hour(ts), "day_of_week": day_name(d), "is_weekend": weekend_flag(d),
+        "is_night_transaction": night_flag(F.hour(ts)),
+        "amount_deviation_score": amount_deviation(F.col("amount"), F.col("user_avg_txn_value")),
+        "recurring_payment_flag": recurring_flag(F.col("transaction_type")),
+        "transaction_frequency_score": frequency_score(F.col("user_avg_monthly_txn"))}
+    return rows.select(*keep, *[derived[c].alias(c) if c in derived else F.col(c) for c in ENRICHED_COLUMNS])
 
 
 def sender_profile_drift(payments: DataFrame, payers: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from paysentry.functions.columns import pct
 from paysentry.operators import evaluation as ev
-from paysentry.operators.features import feature_matrix, known_sender_payments
+from paysentry.operators.enrich import enrich_raw_payments
+from paysentry.operators.features import (MODEL_FEATURES, feature, feature_matrix,
+                                          known_sender_payments, raw_feature)
 from paysentry.operators.isotonic import isotonic_fit
 from paysentry.operators.joins import lookup_join
 from paysentry.operators.results import bounded_result
@@ -151,6 +153,41 @@ def class_weights(rows: DataFrame) -> DataFrame:
                              / (F.lit(2.0) * F.col("rows"))).alias("weight"))
 
 
+def model_input_drift(payments: DataFrame, payers: DataFrame, risk_model: DataFrame) -> DataFrame:
+    """How far each model feature's monthly mean lies from the data the stored model was fitted to, in its spreads.
+
+    ``missing`` counts payments without a value, which the model takes as 0.
+    """
+    rows = known_sender_payments(payments, payers)
+    figures = []
+    for name in MODEL_FEATURES:
+        source = F.col("user_kyc_status") if name == "kyc_Verified" else raw_feature(name)
+        figures.append(F.struct(F.lit(name).alias("feature"), F.count_if(source.isNull()).alias("missing"), F.avg(feature(name)).alias("mean_value")))
+    monthly = (rows.groupBy(F.trunc("date", "month").alias("month_start"))
+               .agg(F.count(F.lit(1)).alias("txns"), F.array(*figures).alias("figures"))
+               .select("month_start", "txns", F.inline("figures")))
+    shift = F.try_divide(F.col("mean_value") - F.col("center"), F.col("spread")).alias("shift")
+    return (monthly.join(risk_model.select("feature", "center", "spread"), "feature")
+            .select("month_start", "feature", "txns", "missing", "mean_value", shift))
+
+
+#: What a bare payment log must hold to be scored.
+RAW_LOG_COLUMNS = ["transaction_id", "user_id", "receiver_id", "amount", "timestamp", "transaction_type", "new_device_flag",
+                   "ip_location_mismatch", "failed_attempts_last_24h", "is_fraud"]
+
+
+def score_raw_log(log: DataFrame, payers: DataFrame, model: StoredModel, enriched_path: str, scores_path: str) -> DataFrame:
+    """Derive every model feature of a bare payment log, and publish the risk scores of its known senders.
+
+    Of ``log``, only ``RAW_LOG_COLUMNS`` are read. The enriched payments and the scores are stored, each in
+    place of its earlier table.
+    """
+    spark = log.sparkSession
+    enriched = spark.read.parquet(write_table(enrich_raw_payments(log.select(*RAW_LOG_COLUMNS), payers, RAW_LOG_COLUMNS), enriched_path))
+    known = lookup_join(enriched, payers.select("user_id", "is_high_risk_user"), "user_id", "user_id", "inner")
+    return spark.read.parquet(write_table(risk_scores_table(score(known, model)), scores_path))
+
+
 # Jobs over a folder of raw tables -------------------------------------------------------
 
 
@@ -317,6 +354,16 @@ def calibrated_fraud_probability_job(spark: SparkSession, data_dir: str) -> Data
     return calibrated_fraud_probability(_inputs(spark, data_dir)[0])
 
 
+def model_input_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_input_drift(*(read_table(spark, data_dir, n) for n in ("payments", "payers", "risk_model")))
+
+
+def score_raw_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = table_location(warehouse_root(spark), "raw_log")
+    log, payers, risk_model = (read_table(spark, data_dir, n) for n in ("payments", "payers", "risk_model"))
+    return score_raw_log(log, payers, load_model(risk_model), f"{root}/enriched_payments", f"{root}/risk_scores")
+
+
 def imbalance_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = known_sender_payments(read_table(spark, data_dir, "payments"),
                                  read_table(spark, data_dir, "payers"))
