@@ -1,21 +1,26 @@
 """Rules that tell usable documents from junk, from counts in a text and a comparison with trusted texts.
 
-The comparison is a log-likelihood ratio: the corpus and its trusted documents each give a
-multinomial over hashed endings of words (character trigrams). A document's score is the mean logarithm of trusted
-over corpus probability, so long texts are not favoured. Everything runs as DataFrame expressions.
+The comparison is a log-likelihood ratio: the corpus and its trusted documents each give a multinomial over
+hashed n-grams. Each word has three: its first and its last three characters, and itself with the word before it.
+A document's score is the mean logarithm of trusted over corpus probability, so long texts are not favoured.
+Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]"
-BUCKETS = 1 << 14
+BUCKETS = 1 << 16
 #: A document is rejected if its mean log ratio is lower; texts like the trusted ones lie around 0.
-LEAST_RATIO = -0.35
+LEAST_RATIO = -0.5
+#: Bits of the filter that spares most documents the join with the trusted keys.
+FILTER_BITS = 1 << 24
 
 
 def split_words(text: Column) -> Column:
@@ -37,8 +42,10 @@ def with_text_rules(docs: DataFrame, text: str = "text") -> DataFrame:
     Null texts have no words. Columns of these names are replaced. Repeated three-word windows are found
     by sorting window hashes, each with its place in the low bits, so that the work stays near linear.
     """
-    value = F.coalesce(F.col(text), F.lit(""))
-    rows = (docs.withColumns({
+    new = ["_words", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    value = F.coalesce(F.col(f"_row.{text}"), F.lit(""))
+    # The given columns stay in one, so that none can have the name of a step's result.
+    rows = (docs.select(F.struct("*").alias("_row")).withColumns({
         "_words": _once(split_words(value)), "_lines": F.filter(F.split(value, "\n"), lambda line: line.rlike(WORD)),
         "n_symbols": F.length(F.regexp_replace(value, r"[^#*$%&|<>]+", "")).cast("long")})
         .withColumns({"n_words": F.size("_words").cast("long"), "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
@@ -49,7 +56,8 @@ def with_text_rules(docs: DataFrame, text: str = "text") -> DataFrame:
             .withColumn("_places", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), F.ceil(F.log2(F.size("_windows") + 1)).cast("int")))
             .withColumn("_keyed", _once(F.when(F.col("_places").isNotNull(), F.sort_array(F.transform(
                 "_windows", lambda h, i: F.call_function("shiftleft", h, F.col("_places")).bitwiseOR(i.cast("long")))))))
-            .withColumn("n_repeat_words", F.coalesce(_repeated_words(), F.lit(0)).cast("long")).drop("_hash", "_windows", "_places", "_keyed"))
+            .withColumn("n_repeat_words", F.coalesce(_repeated_words(), F.lit(0)).cast("long"))
+            .select(*[F.col("_row").getField(c).alias(c) for c in docs.columns if c not in new], *new))
 
 
 def _repeated_words() -> Column:
@@ -63,9 +71,24 @@ def _repeated_words() -> Column:
     return F.aggregate(begins, start, lambda s, i: F.struct((s["n"] + i + 3 - F.greatest(i, s["end"])).alias("n"), (i + 3).alias("end")))["n"]
 
 
-def _buckets(words: Column) -> Column:
-    """Hash buckets of the words' endings, three characters each."""
-    return F.transform(words, lambda w: F.pmod(F.xxhash64(F.right(w, F.lit(3))), F.lit(BUCKETS)).cast("int"))
+def ngram_buckets(words: Column) -> Column:
+    """The hash buckets of each word's beginning, ending and pair with the word before it (an empty one for the first)."""
+    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+    pairs = F.zip_with(words, F.concat(F.array(F.lit("")), words), lambda w, before: bucket(w, before))
+    # The last pair has no word of its own.
+    return F.concat(F.transform(words, lambda w: bucket(F.left(w, F.lit(3)))), F.transform(words, lambda w: bucket(F.right(w, F.lit(3)), F.lit(1))),
+                    F.slice(pairs, 1, F.size(words)))
+
+
+def _may_be_in(docs: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The documents whose key's hash is also that of one of ``keys``, by a bitmap of fixed size."""
+    spot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    maps = keys.groupBy(F.bitmap_bucket_number(spot).alias("_map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("_bits"))
+    place = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    # At most FILTER_BITS / 32768 + 1 rows of four kilobytes.
+    return (docs.join(F.broadcast(maps), F.bitmap_bucket_number(spot) == F.col("_map"))
+            .where(F.call_function("shiftright", byte, (place % 8).cast("int")).bitwiseAND(F.lit(1)) == 1).select(*docs.columns))
 
 
 def ratio_table(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> Column:
@@ -74,17 +97,24 @@ def ratio_table(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     The corpus side counts every document, the trusted side every one whose key is in ``trusted``. Without
     trusted documents all ratios are 0.
     """
-    picked = trusted.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_trusted", F.lit(1))
-    # Where the join has to move the documents, two bytes a word are less than the text.
-    found = docs.select(key, _once(_buckets(split_words(F.coalesce(F.col(text), F.lit("")))).cast("array<smallint>")).alias("_found"))
-    both = (found.join(picked, key, "left").select(F.explode("_found").alias("bucket"), "_trusted")
-            .groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("_trusted").alias("target")))
-    total = both.agg(F.sum("corpus").alias("all_corpus"), F.sum("target").alias("all_target"))
-    share = lambda name: (F.col(name) + 0.5) / (F.col(f"all_{name}") + 0.5 * BUCKETS)
-    # One row for each bucket at most.
-    table = {r["bucket"]: r["ratio"] for r in both.crossJoin(F.broadcast(total)).select(
-        "bucket", F.when(F.col("all_target") > 0, F.log(share("target") / share("corpus"))).otherwise(0.0).alias("ratio")).collect()}
-    return F.split(F.lit(",".join(f"{table.get(i, 0.0):.4f}" for i in range(BUCKETS))), ",").cast("array<float>")
+    docs = docs.select(key, text)
+    picked = trusted.select(key).where(F.col(key).isNotNull()).distinct()
+    # Only texts that pass the filter are moved for the join.
+    sides = {"corpus": docs, "target": _may_be_in(docs, picked, key).join(picked, key, "left_semi")}
+    counts = {}
+    for side, rows in sides.items():
+        found = rows.select(F.explode(_once(ngram_buckets(_once(split_words(F.coalesce(F.col(text), F.lit(""))))))).alias("bucket"))
+        # One row for each bucket at most.
+        counts[side] = {r["bucket"]: r["count"] for r in found.groupBy("bucket").count().collect()}
+    return F.split(F.lit(",".join(f"{r:.4f}" for r in log_ratios(counts["target"], counts["corpus"]))), ",").cast("array<float>")
+
+
+def log_ratios(target: dict[int, int], corpus: dict[int, int]) -> list[float]:
+    """The logarithm of the trusted over the corpus probability of each bucket, with half an n-gram more in each."""
+    if not target:
+        return [0.0] * BUCKETS
+    total = [sum(side.values()) + 0.5 * BUCKETS for side in (target, corpus)]
+    return [math.log((target.get(i, 0) + 0.5) / total[0] / (corpus.get(i, 0) + 0.5) * total[1]) for i in range(BUCKETS)]
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
@@ -95,11 +125,11 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, key: str = "doc_id"
     windows. kept: not base_failed and a log_ratio of ``least_ratio`` or more. Texts without words have log_ratio 0.
     """
     ratios = ratio_table(docs, trusted, key, text)
-    rows = with_text_rules(docs, text).withColumn("_buckets", _once(_buckets(F.col("_words")))).drop("_words")
-    total = F.aggregate("_buckets", F.lit(0.0), lambda s, b: s + F.get(ratios, b))
+    rows = with_text_rules(docs, text)
+    total = F.aggregate(_once(ngram_buckets(F.col("_words"))), F.lit(0.0), lambda s, b: s + F.get(ratios, b))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeats * F.col("n_words"))
-    return (rows.withColumns({"log_ratio": F.when(F.col("n_words") > 0, total / F.col("n_words")).otherwise(0.0), "base_failed": failed})
-            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= least_ratio)).drop("_buckets"))
+    return (rows.withColumns({"log_ratio": _once(F.when(F.col("n_words") > 0, total / (3 * F.col("n_words"))).otherwise(0.0)), "base_failed": failed})
+            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= least_ratio)).drop("_words"))
 
 
 def document_quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Quality rules against brute force, and held-out accuracy of the quality model."""
 
+import math
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysentry.llm.quality_model import STATISTICS, document_quality_job, fit_quality, isotonic_curve, text_statistics, with_statistics
-from paysentry.llm.quality_rules import apply_quality_rules, document_quality_rules_job, with_text_rules
+from paysentry.llm.quality_rules import BUCKETS, apply_quality_rules, document_quality_rules_job, with_text_rules
 from paysentry.llm.text import Texts
 
 TEXTS = [None, "", " \t\r\n ", "one", "a b c", "a b c a b c", "a a a a a", "x\x0by\x0cz\r\nw  v\t", "same line\nsame line\n\n \nother\nsame line",
@@ -39,6 +41,23 @@ def test_rules_without_trusted_documents_or_rows(spark):
     assert apply_quality_rules(none, docs).count() == 0
 
 
+def test_log_ratio_equals_brute_force(spark):
+    texts = ["the cat sat on the mat", "a\tdog  sat\n on a log", "%%% ### %%% &&&", "", None, "the dog"]
+    docs = spark.createDataFrame([(i, t, i, "kept") for i, t in enumerate(texts)], "doc_id long, text string, _hash long, _buckets string")
+    trusted = spark.createDataFrame([(0,), (1,), (0,), (None,), (77,)], "doc_id long")
+    hashed = spark.createDataFrame([(a, b) for a in {w for t in texts for w in (t or "").split()} for b in ["", *{w for t in texts for w in (t or "").split()}]], "w string, b string")
+    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS))
+    of = {(r["w"], r["b"]): r[2:] for r in hashed.select("w", "b", bucket(F.left("w", F.lit(3))), bucket(F.right("w", F.lit(3)), F.lit(1)), bucket("w", "b")).collect()}
+    grams = {i: [g for w, b in zip((t or "").split(), ["", *(t or "").split()]) for g in of[w, b]] for i, t in enumerate(texts)}
+    corpus, target = Counter(g for gs in grams.values() for g in gs), Counter(grams[0] + grams[1])
+    share = lambda counts, g: (counts[g] + 0.5) / (sum(counts.values()) + 0.5 * BUCKETS)
+    rows = apply_quality_rules(docs, trusted).collect()
+    assert {(r["_hash"], r["_buckets"]) for r in rows} == {(i, "kept") for i in range(len(texts))}
+    for r in rows:
+        ratios = [math.log(share(target, g) / share(corpus, g)) for g in grams[r["doc_id"]]]
+        assert r["log_ratio"] == pytest.approx(np.mean(ratios) if ratios else 0, abs=1e-3)
+
+
 def test_every_trusted_document_counts(spark):
     docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
     assert apply_quality_rules(docs, docs).where("log_ratio <> 0").count() == 0
