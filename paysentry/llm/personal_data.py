@@ -2,8 +2,9 @@
 
 The patterns' matches always count. Looser patterns add candidates, such as one of two card numbers
 that stand side by side. Labelers (shape, checks and ranges, gazetteers, context) each vote for or against a
-candidate or abstain. Expectation-maximisation estimates from the votes in the whole corpus how
-reliable each labeler is; a classifier of span features, trained on the resulting probabilities, decides.
+candidate or abstain. Expectation-maximisation estimates from the votes in the whole corpus how reliable each
+labeler is for each kind of data; a classifier of span features, trained on the resulting probabilities, decides.
+A candidate that fails its kind's check, such as a card number with a wrong last digit, is never accepted.
 """
 
 from __future__ import annotations
@@ -91,23 +92,29 @@ def _emails(data: bytes) -> Iterator[tuple[int, int]]:
         at = data.find(b"@", max(at + 1, free))
 
 
-def _code(data: bytes, kind: int, start: int, end: int) -> int:
-    """The labelers' votes on a span and the features that the classifier sees, packed into one number."""
+def _code(data: bytes, kind: int, start: int, end: int, base: bool) -> int:
+    """The labelers' votes on a span and the features that the classifier sees, packed into one number.
+
+    The shape says nothing about a candidate, as the pattern that found it asks for that shape.
+    """
     span, before, after = data[start:end], data[max(0, start - 24):start].rpartition(b"\n")[2], data[end:end + 1]
     digits = _digits(span)
+    valid = _valid(kind, span)
     if kind == EMAIL:
-        known = span.rpartition(b".")[2].lower() in _TOP_LEVEL
+        top = span.replace(b")", b".").replace(b"]", b".").rpartition(b".")[2].strip().lower()
+        known, valid = top in _TOP_LEVEL, base or top.isalpha()
     elif kind == CARD:
         known = digits.startswith(_CARD_NETWORKS)
     else:
         known = digits[:1] != b"0" and (kind == PHONE or not span.startswith((b"255.", b"127.")))
     identifier = bool(_IDENTIFIER.search(before)) or after.isalnum() or after in (b'"', b"_")
-    votes = (FOR if _REGULAR[kind].fullmatch(span) else ABSTAIN, FOR if _valid(kind, span) else AGAINST, FOR if known else AGAINST,
+    regular = bool(_REGULAR[kind].fullmatch(span))
+    votes = (FOR if regular and base else ABSTAIN, FOR if valid else AGAINST, FOR if known else AGAINST,
              AGAINST if identifier else FOR if _CONTEXT[kind].search(before) else ABSTAIN)
     packed = 0
     for vote in votes:
         packed = packed * 3 + vote
-    features = (votes[0] == FOR, votes[1] == FOR, known, identifier, before[-1:].isspace() or not before, after.isspace() or not after, len(digits) == len(span))
+    features = (regular, votes[1] == FOR, known, identifier, before[-1:].isspace() or not before, after.isspace() or not after, len(digits) == len(span))
     return (packed << len(features) | sum(f << i for i, f in enumerate(features))) * len(KINDS) + kind
 
 
@@ -139,7 +146,7 @@ def scan(texts: Texts) -> list[list[tuple[int, int, int, bool, int]]]:
     out: list[list] = [[] for _ in range(len(texts))]
     owner = np.searchsorted(begins, [s for _, s, _, _ in found], "right") - 1
     for i, (kind, start, end, base) in zip(owner.tolist(), found):
-        out[i].append((kind, start - int(begins[i]), end - int(begins[i]), base, _code(data, kind, start, end)))
+        out[i].append((kind, start - int(begins[i]), end - int(begins[i]), base, _code(data, kind, start, end, base)))
     for spans in out:
         spans.sort()
     return out
@@ -166,7 +173,7 @@ def with_spans(docs: DataFrame, text: str = "text", keep: list[str] | None = Non
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Codes of the candidates that count as personal data, and each labeler's estimated reliability."""
+    """Codes of the candidates that count as personal data, and the estimated reliability of each kind's labelers."""
 
     accepted: frozenset[int]
     reliability: np.ndarray
@@ -179,19 +186,20 @@ def fit_spans(found: DataFrame, rounds: int = 50, least: float = 0.5) -> SpanMod
     """
     codes = found.select(F.explode("found.code").alias("code")).groupBy("code").count().collect()
     if not codes:
-        return SpanModel(frozenset(), np.full(LABELERS, 0.5))
+        return SpanModel(frozenset(), np.full((len(KINDS), LABELERS), 0.5))
     code, count = np.array([r["code"] for r in codes]), np.array([r["count"] for r in codes], float)
     kind, packed = code % len(KINDS), code // len(KINDS)
     votes = np.stack([(packed >> FEATURES) // 3 ** (LABELERS - 1 - i) % 3 for i in range(LABELERS)], axis=1)
     said = votes != ABSTAIN
     true = (votes == FOR).sum(1) / np.maximum(said.sum(1), 1)  # at first, the majority decides
+    of_kind = np.eye(len(KINDS))[kind].T  # a row for each kind, with ones at its codes
     for _ in range(rounds):
         weight = count[:, None] * said
         right = np.where(votes == FOR, true[:, None], 1 - true[:, None])
         # Eight of ten imagined votes are right, which keeps the meaning of for and against.
-        reliability = np.clip(((weight * right).sum(0) + 8) / (weight.sum(0) + 10), 0.05, 0.99)
-        prior = np.clip((count @ true + 1) / (count.sum() + 2), 0.05, 0.95)
-        odds = np.log(reliability / (1 - reliability))
+        reliability = np.clip((of_kind @ (weight * right) + 8) / (of_kind @ weight + 10), 0.05, 0.99)
+        prior = np.clip((of_kind @ (count * true) + 1) / (of_kind @ count + 2), 0.05, 0.95)[kind]
+        odds = np.log(reliability / (1 - reliability))[kind]
         logit = np.log(prior / (1 - prior)) + (np.where(votes == FOR, odds, -odds) * said).sum(1)
         true = 1 / (1 + np.exp(-logit))
 
@@ -202,7 +210,8 @@ def fit_spans(found: DataFrame, rounds: int = 50, least: float = 0.5) -> SpanMod
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
         gradient = features.T @ (scale * (true - p)) - 1e-4 * weights
         weights += np.linalg.solve((features * (scale * p * (1 - p))[:, None]).T @ features + 1e-4 * np.eye(len(weights)), gradient)
-    return SpanModel(frozenset(code[features @ weights >= np.log(least / (1 - least))].tolist()), reliability)
+    accepted = (features @ weights >= np.log(least / (1 - least))) & (votes[:, 1] == FOR)
+    return SpanModel(frozenset(code[accepted].tolist()), reliability)
 
 
 def personal_spans(model: SpanModel, found: str = "found") -> Column:

@@ -47,6 +47,34 @@ def test_votes_add_spans_that_the_patterns_miss(found):
     assert texts[7] == plain_texts(7)
 
 
+#: Candidates that the patterns miss, because they run into their neighbours or are spelled out.
+TRUE = ["4111111111111111", "5500005555555559", "4012888888881881", "jo (at) mail (dot) com", "+1 (017) 555-7713", "+49 30 1234567"]
+FALSE = ["4111111111111112", "5500005555555551", "9999999999999999", "0000111122223333", "room (at) 3.50", "+12 34 56"]
+
+
+def test_votes_tell_true_from_false_candidates(spark):
+    texts = [f"pay by card {a} {b} now" for a in TRUE[:3] + FALSE[:4] for b in TRUE[:3] + FALSE[:4]]
+    texts += [f"write to {m} today" for m in (TRUE[3], FALSE[4])] * 5 + [f"call {p} 10.0.0.7 or {FALSE[5]}" for p in TRUE[4:]] * 5
+    texts += ["mail jo@example.com", "card 4111 1111 1111 1111", "phone +1 555 555 0100", "host 10.1.2.3"] * 50
+    rows = with_spans(spark.createDataFrame([(t,) for t in texts], "text string"))
+    wrong = missed = 0
+    for r in rows.select("text", personal_spans(fit_spans(rows)).alias("spans"), "found").collect():
+        spans = [r["text"][s["start"]:s["end"]] for s in r["spans"] if not s["base"]]
+        wrong += sum(s not in TRUE for s in spans)
+        base = [r["text"][s["start"]:s["end"]] for s in r["spans"] if s["base"]]
+        missed += sum(t in r["text"] and t not in spans and not any(t in b for b in base) for t in TRUE)
+    assert (wrong, missed) == (0, 0)
+
+
+def test_added_cards_pass_their_check(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    rows = with_spans(docs, keep=["doc_id", "text"])
+    for r in rows.select("text", personal_spans(fit_spans(rows)).alias("spans")).collect():
+        for s in r["spans"]:
+            text = r["text"][s["start"]:s["end"]]
+            assert s["base"] or KINDS[s["kind"]] != "card" or ("card", 0, len(text)) in plain_spans(text)
+
+
 def plain_texts(i):
     return [DOCS[i][s:e] for _, s, e in plain_spans(DOCS[i])]
 
