@@ -1,7 +1,7 @@
 """Rules that tell usable documents from junk, from counts in a text and a comparison with trusted texts.
 
 The comparison is a log-likelihood ratio: the corpus and its trusted documents each give a multinomial over
-hashed n-grams. Each word has three: its first and its last three characters, and itself with the word before it.
+hashed n-grams. Each word has two: its last three characters, and itself with the word before it.
 A document's score is the mean logarithm of trusted over corpus probability, so long texts are not favoured.
 Everything runs as DataFrame expressions.
 """
@@ -71,13 +71,21 @@ def _repeated_words() -> Column:
     return F.aggregate(begins, start, lambda s, i: F.struct((s["n"] + i + 3 - F.greatest(i, s["end"])).alias("n"), (i + 3).alias("end")))["n"]
 
 
-def ngram_buckets(words: Column) -> Column:
-    """The hash buckets of each word's beginning, ending and pair with the word before it (an empty one for the first)."""
-    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
-    pairs = F.zip_with(words, F.concat(F.array(F.lit("")), words), lambda w, before: bucket(w, before))
-    # The last pair has no word of its own.
-    return F.concat(F.transform(words, lambda w: bucket(F.left(w, F.lit(3)))), F.transform(words, lambda w: bucket(F.right(w, F.lit(3)), F.lit(1))),
-                    F.slice(pairs, 1, F.size(words)))
+def _bucket(*parts: Column) -> Column:
+    return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+
+
+def _word_buckets(word: Column, before: Column) -> list[Column]:
+    """The hash buckets of a word's ending, and of its pair with the word before it (an empty one for the first)."""
+    return [_bucket(F.right(word, F.lit(3))), _bucket(word, before)]
+
+
+def ngram_counts(docs: DataFrame, text: str) -> DataFrame:
+    """``bucket`` and ``count`` over whole texts. Words become rows before they are hashed, which Spark compiles."""
+    words = docs.select(_once(split_words(F.coalesce(F.col(text), F.lit("")))).alias("words"))
+    pairs = words.select(F.explode(F.arrays_zip("words", F.concat(F.array(F.lit("")), "words").alias("before"))).alias("at")).where("at.words IS NOT NULL")
+    buckets = F.array(*_word_buckets(F.col("at.words"), F.col("at.before")))
+    return pairs.select(F.explode(buckets).alias("bucket")).groupBy("bucket").count()
 
 
 def _may_be_in(docs: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -99,13 +107,12 @@ def ratio_table(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     """
     docs = docs.select(key, text)
     picked = trusted.select(key).where(F.col(key).isNotNull()).distinct()
-    # Only texts that pass the filter are moved for the join.
-    sides = {"corpus": docs, "target": _may_be_in(docs, picked, key).join(picked, key, "left_semi")}
+    # Only texts that pass the filter are moved for the join, which is planned alike for few and for many keys.
+    sides = {"corpus": docs, "target": _may_be_in(docs, picked, key).join(picked.hint("merge"), key, "left_semi")}
     counts = {}
     for side, rows in sides.items():
-        found = rows.select(F.explode(_once(ngram_buckets(_once(split_words(F.coalesce(F.col(text), F.lit(""))))))).alias("bucket"))
         # One row for each bucket at most.
-        counts[side] = {r["bucket"]: r["count"] for r in found.groupBy("bucket").count().collect()}
+        counts[side] = {r["bucket"]: r["count"] for r in ngram_counts(rows, text).collect()}
     return F.split(F.lit(",".join(f"{r:.4f}" for r in log_ratios(counts["target"], counts["corpus"]))), ",").cast("array<float>")
 
 
@@ -126,9 +133,12 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, key: str = "doc_id"
     """
     ratios = ratio_table(docs, trusted, key, text)
     rows = with_text_rules(docs, text)
-    total = F.aggregate(_once(ngram_buckets(F.col("_words"))), F.lit(0.0), lambda s, b: s + F.get(ratios, b))
+    ratio = lambda word, before: sum(F.get(ratios, b) for b in _word_buckets(word, before))
+    # The last word has none after it, so the list of words before is cut to the same length.
+    before = F.slice(F.concat(F.array(F.lit("")), "_words"), 1, F.size("_words"))
+    total = F.aggregate(F.zip_with("_words", before, ratio), F.lit(0.0), lambda s, r: s + r)
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeats * F.col("n_words"))
-    return (rows.withColumns({"log_ratio": _once(F.when(F.col("n_words") > 0, total / (3 * F.col("n_words"))).otherwise(0.0)), "base_failed": failed})
+    return (rows.withColumns({"log_ratio": _once(F.when(F.col("n_words") > 0, total / (2 * F.col("n_words"))).otherwise(0.0)), "base_failed": failed})
             .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= least_ratio)).drop("_words"))
 
 

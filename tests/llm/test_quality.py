@@ -47,7 +47,7 @@ def test_log_ratio_equals_brute_force(spark):
     trusted = spark.createDataFrame([(0,), (1,), (0,), (None,), (77,)], "doc_id long")
     hashed = spark.createDataFrame([(a, b) for a in {w for t in texts for w in (t or "").split()} for b in ["", *{w for t in texts for w in (t or "").split()}]], "w string, b string")
     bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS))
-    of = {(r["w"], r["b"]): r[2:] for r in hashed.select("w", "b", bucket(F.left("w", F.lit(3))), bucket(F.right("w", F.lit(3)), F.lit(1)), bucket("w", "b")).collect()}
+    of = {(r["w"], r["b"]): r[2:] for r in hashed.select("w", "b", bucket(F.right("w", F.lit(3))), bucket("w", "b")).collect()}
     grams = {i: [g for w, b in zip((t or "").split(), ["", *(t or "").split()]) for g in of[w, b]] for i, t in enumerate(texts)}
     corpus, target = Counter(g for gs in grams.values() for g in gs), Counter(grams[0] + grams[1])
     share = lambda counts, g: (counts[g] + 0.5) / (sum(counts.values()) + 0.5 * BUCKETS)
