@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 RECURRING_TYPES = ["Bill Payment", "Subscription", "EMI"]
 
 
-def parse_date(text: Column) -> Column:
-    """``yyyy-MM-dd`` text to a date."""
-    return F.to_date(text, "yyyy-MM-dd")
-
-
 def date_key(d: Column) -> Column:
     """``yyyyMMdd`` text key of a date."""
     return F.date_format(d, "yyyyMMdd")
@@ -93,8 +88,3 @@ def epoch_micros(ts: Column) -> Column:
     """
     seconds = F.unix_date(ts.cast("date")).cast("long") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
     return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
-
-
-def percent_label(top_pct: Column) -> Column:
-    """``5%``-style label of a review share."""
-    return F.format_string("%d%%", top_pct)

@@ -23,3 +23,11 @@ def test_segments(tables):
 def test_categories(tables):
     found = {r["merchant_category"]: (r["total_txns"], r["fraud_txns"], r["fraud_rate_pct"]) for r in reports.fraud_by_category(*tables).collect()}
     assert found == {"Fuel": (3, 1, 33.33), "Travel": (3, 1, 33.33)}
+
+
+def test_merchants_with_most_frauds(tables):
+    payments, merchants = tables
+    named = merchants.selectExpr("*", "lower(merchant_id) AS merchant_name")
+    rows = [("M1", "m1", "Fuel", 2, 1, 50.0), ("M3", "m3", "Travel", 3, 1, 33.33), ("M2", "m2", "Fuel", 1, 0, 0.0)]
+    assert [tuple(r) for r in reports.merchant_fraud_leaders(payments, named).collect()] == rows
+    assert [tuple(r) for r in reports.merchant_fraud_leaders(payments, named, limit=2).collect()] == rows[:2]
