@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysentry.operators import enrich, quality
+from paysentry.operators import enrich, history, quality
 from paysentry.session import warehouse_root
 from paysentry.sources.tables import read_table
 from paysentry.sources.warehouse import table_location, write_table
@@ -57,6 +57,10 @@ def resolve_receiver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.resolve_receiver(*_t(spark, data_dir, "payments", "payers", "merchants"))
 
 
+def receiver_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.receiver_history(*_t(spark, data_dir, "payments"))
+
+
 def contract_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.contract_violations(
         *_t(spark, data_dir, "payments", "payers", "merchants", "fraud_labels"))
