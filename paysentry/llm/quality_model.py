@@ -92,14 +92,19 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def isotonic_curve(score: np.ndarray, good: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centres and values of the rising steps that fit the shares good / count best, in order of the score."""
+    """Centres and values of the rising steps that fit the shares good / count best, in order of the score.
+
+    A step's value is drawn a little towards one half, the more the fewer texts it has, so that no score is certain.
+    Steps are joined until these values rise, too.
+    """
+    value = lambda step: (step[0] + 0.5) / (step[1] + 1)
     steps: list[list[float]] = []  # good, count, score times count
     for s, g, n in zip(score.tolist(), good.tolist(), count.tolist()):
         steps.append([g, n, s * n])
-        while len(steps) > 1 and steps[-2][0] * steps[-1][1] >= steps[-1][0] * steps[-2][1]:
+        while len(steps) > 1 and (steps[-2][0] * steps[-1][1] >= steps[-1][0] * steps[-2][1] or value(steps[-2]) >= value(steps[-1])):
             last = steps.pop()
             steps[-1] = [x + y for x, y in zip(steps[-1], last)]
-    return np.array([s / n for _, n, s in steps]), np.array([(g + 0.5) / (n + 1) for g, n, _ in steps])
+    return np.array([s / n for _, n, s in steps]), np.array([value(step) for step in steps])
 
 
 def fit_quality(described: DataFrame, label: str = "label", features: int = 256, width: float = 3.0, penalty: float = 1e-3,
@@ -107,10 +112,11 @@ def fit_quality(described: DataFrame, label: str = "label", features: int = 256,
     """Fit to all rows of ``described`` (columns statistics and ``label``) whose label is 0 or 1.
 
     Both labels weigh the same in the regression, whatever their numbers. With fewer than two
-    labels every text scores 0.5.
+    labels, or without rows, every text scores 0.5. Repeated rows count as often as they occur.
     """
     spark = described.sparkSession
-    known = described.where(F.col(label).isin(0, 1)).select("statistics", F.col(label).cast("double").alias("y"))
+    checkpoint_root(spark)
+    known = described.where(F.col(label).isin(0, 1)).select("statistics", F.col(label).cast("double").alias("y")).checkpoint()
     moments = known.select("y", F.posexplode("statistics").alias("i", "x")).groupBy("i").agg(
         F.avg("x").alias("mean"), F.stddev_pop("x").alias("spread"), F.avg("y").alias("good")).orderBy("i").collect()
     random = np.random.default_rng(seed)

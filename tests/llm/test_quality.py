@@ -94,3 +94,8 @@ def test_statistics_do_not_depend_on_neighbours():
 def test_isotonic_curve_rises(good):
     x, y = isotonic_curve(np.arange(5.0), np.array(good), np.full(5, 10))
     assert (np.diff(y) >= 0).all() and (np.diff(x) > 0).all()
+
+
+def test_isotonic_curve_rises_over_steps_of_unequal_size():
+    _, y = isotonic_curve(np.arange(5.0), np.array([0, 0, 900, 1, 50]), np.array([1, 1, 1000, 1, 50]))
+    assert (np.diff(y) > 0).all() and y[0] < 0.2 and y[-1] > 0.98
