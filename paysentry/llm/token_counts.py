@@ -23,17 +23,19 @@ from paysentry.sources.tables import table_path
 COUNT_FIELDS = [StructField("n_bytes", LongType()), StructField("n_tokens", LongType())]
 
 
-def frequent_pieces(docs: DataFrame, text: str = "text", size: int = 65_536, per_task: int = 8_192) -> list[str]:
-    """At most ``size`` of the corpus's most frequent pieces.
+def frequent_pieces(docs: DataFrame, text: str = "text", size: int = 65_536, per_task: int = 8_192, longest: int = 64) -> list[str]:
+    """At most ``size`` of the corpus's most frequent pieces, of those with up to ``longest`` bytes.
 
-    Each task reads all its texts and reports its ``per_task`` most frequent pieces. The list only
-    decides which pieces are looked up fast, never a count.
+    Each task reads all its texts and reports its ``per_task`` most frequent pieces that occur twice or more. These
+    short lists are added up in a tree of tasks. The result only decides which pieces are looked up fast, never a count.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, names = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, object)
         for chunk in text_chunks(batches, text):
             texts = Texts(chunk.column(text))
             starts, ends = spaced_words(texts)
+            short = ends - starts <= longest
+            starts, ends = starts[short], ends[short]
             new, first, number = np.unique(texts.hashes(starts, ends), return_index=True, return_counts=True)
             top = np.argsort(-number, kind="stable")[:4 * per_task]
             raw = texts.data.tobytes()
@@ -42,11 +44,18 @@ def frequent_pieces(docs: DataFrame, text: str = "text", size: int = 65_536, per
             counts = np.bincount(back, np.concatenate([counts, number[top]]), len(keys)).astype(np.int64)
             top = np.argsort(-counts, kind="stable")[:4 * per_task]
             keys, counts, names = keys[top], counts[top], names[first[top]]
-        yield pa.RecordBatch.from_pydict({"piece": [x.decode() for x in names[:per_task]], "count": counts[:per_task]})
-
-    found = docs.select(text).mapInArrow(run, "piece string, count long")
-    top = found.groupBy("piece").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "piece").limit(size)
-    return [r["piece"] for r in top.collect()]
+        names = names[:per_task][counts[:per_task] > 1]
+        yield pa.RecordBatch.from_pydict({"pieces": pa.array([[x.decode() for x in names]], pa.list_(pa.string())),
+                                          "counts": pa.array([counts[:len(names)]], pa.list_(pa.int64()))})
+
+    def add(total: dict[str, int], more: dict[str, int]) -> dict[str, int]:
+        for piece, count in more.items():
+            total[piece] = total.get(piece, 0) + count
+        return dict(sorted(total.items(), key=lambda x: (-x[1], x[0]))[:size]) if len(total) > 2 * size else total
+
+    found = docs.select(text).mapInArrow(run, "pieces array<string>, counts array<long>")
+    total = found.rdd.map(lambda r: dict(zip(r["pieces"], r["counts"]))).treeAggregate({}, add, add)
+    return sorted(total, key=lambda piece: (-total[piece], piece))[:size]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:

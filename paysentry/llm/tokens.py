@@ -13,8 +13,9 @@ import numpy as np
 
 from paysentry.llm.text import NOT_SPACE, Texts
 
-#: Pieces that a worker remembers; beyond this it starts anew, which costs time only.
+#: Pieces, and token ids of pieces, that a worker remembers; beyond either it starts anew, which costs time only.
 CACHE_PIECES = 1_500_000
+CACHE_IDS = 32_000_000
 
 #: UTF-8 bytes of the white space beyond ASCII: two-byte and three-byte characters.
 _WIDE_SPACES = np.array(
@@ -87,7 +88,7 @@ class Tokenizer:
     def lookup(self, texts: Texts, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                with_ids: bool) -> tuple[np.ndarray, np.ndarray]:
         """The number of tokens of each piece, and where its ids begin in ``flat`` (if asked for)."""
-        if len(self.cache.keys) > CACHE_PIECES:
+        if len(self.cache.keys) > CACHE_PIECES or self.used > CACHE_IDS:
             self.clear()
         unique, first, back = np.unique(keys, return_index=True, return_inverse=True)
         _, known = self.cache.find(unique)

@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 
 from paysentry.llm.packing import pack_documents
 from paysentry.llm.text import Texts
-from paysentry.llm.token_counts import count_tokens
+from paysentry.llm import tokens
+from paysentry.llm.token_counts import count_tokens, frequent_pieces
 
 TEXTS = [None, "", " ", "  two  spaces \n\n\tand tabs\r\n", "ends with space ", "non breaking   wide 　space  x", "a<|endoftext|>b <|endoftext|>",
          "don't we'll I'M", "漢字 かな é é 🎉🎉", "\x00\x1f \x85 x  y", "x" * 5000, "word " * 9000, "1234567890 !!??... --", "​ zero ﻿"]
@@ -70,3 +71,22 @@ def test_hashes_depend_on_the_bytes_only():
     a, b, c = texts.hashes(starts, ends)
     assert a == b != c
     assert len(set(texts.hashes(starts, ends, lower=True).tolist())) == 1
+
+
+def test_frequent_pieces_are_short_and_in_order(spark):
+    texts = ["a b b " + "x" * 5000] * 3 + ["c once " + "y" * 5000, " b b", None, ""]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string").repartition(2)
+    found = frequent_pieces(frame)
+    assert found[0] == " b" and all(len(p) <= 64 for p in found) and " once" not in found
+    assert frequent_pieces(frame, size=1) == [" b"]
+
+
+def test_remembered_ids_are_bounded(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_IDS", 1000)
+    own = tokens.Tokenizer(path("word_bpe_49k.json"), tokens.words)
+    library = Tokenizer.from_file(path("word_bpe_49k.json"))
+    for i in range(20):
+        text = f"{i}" + "漢字かな" * 100 + f" word{i} again"
+        ids, _ = own.ids(Texts(pa.array([text])))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+        assert own.used <= 1000 + len(ids)
