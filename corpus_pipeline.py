@@ -2,12 +2,16 @@
 
 Each stage takes the documents that the one before it kept, and all but the last return the columns of
 the documents table. ``run`` stores every stage's result, so a lost executor costs one stage's share at most.
+
+Decisions hold for rows, not ids: rows without an id, with the id of another, or equal in all columns are judged
+each by itself. Null and empty texts pass every filter, and further columns are kept, whatever their names.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,22 +24,40 @@ from paysentry.session import checkpoint_root, fresh_dir
 from paysentry.sources.tables import table_path
 
 
+def with_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Append ``_row``: each row's file and place there, which stay the same however often tasks are repeated.
+
+    Documents that don't come straight from files are stored first.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")).alias("_row")
+    try:
+        return docs.select("*", place)
+    except AnalysisException:
+        folder = fresh_dir(checkpoint_root(spark), "documents")
+        docs.write.parquet(folder)
+        return spark.read.parquet(folder).select("*", place)
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str, limit: float = 0.7) -> DataFrame:
     """Drop documents with a toxicity of ``limit`` or more, by a model fitted to the labelled ones."""
     model = fit_toxicity(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return score_toxicity(docs, model).where(F.col("toxicity") < limit).select(*docs.columns)
+    names = [f"_given_{c}" if c in ("toxicity", "toxic_sentences") else c for c in docs.columns]
+    return score_toxicity(docs.toDF(*names), model).where(F.col("toxicity") < limit).select(*names).toDF(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates. Documents without an id or text stay."""
-    copies = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id. Those without text stay."""
+    rows = with_rows(spark, docs)
+    groups = near_duplicate_groups(rows.select(F.struct("doc_id", "_row").alias("key"), "text"), key="key")
+    copies = groups.where("NOT kept AND n_shingles > 0").select("key._row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
-    hit = contamination(docs, spark.read.parquet(table_path(data_dir, "benchmark"))).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_rows(spark, docs)
+    hit = contamination(rows.select("_row", "text"), spark.read.parquet(table_path(data_dir, "benchmark")), key="_row").where("n_hit > 0")
+    return rows.join(hit.select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,10 +75,17 @@ STAGES = [("toxicity", remove_toxic), ("near_duplicates", remove_near_duplicates
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``data_dir`` and return the packed pieces."""
+    """Apply all stages to the documents of ``data_dir`` and return the packed pieces.
+
+    A stage's files are removed once the next one has stored its own; the packed pieces stay in the checkpoint folder.
+    """
     folder = fresh_dir(checkpoint_root(spark), "corpus-pipeline")
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    docs, last = spark.read.parquet(table_path(data_dir, "documents")), None
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        if last:
+            path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{last}")
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        last = name
     return docs
