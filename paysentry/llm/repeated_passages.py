@@ -78,6 +78,19 @@ def _new_texts(texts: Texts, seen: set[int]) -> np.ndarray:
     return np.array(new, bool)
 
 
+def _first_of_repeats(place: np.ndarray, seeds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which seeds do not occur again among the last LONGEST_GAP words before them in the same text; ``place`` rises.
+
+    A word or line repeated over and over would match one place of another text as often. Its first
+    occurrence is enough, as the alignment goes on from there.
+    """
+    order = np.argsort(seeds, kind="stable")
+    text = np.searchsorted(bounds, place[order], "right")
+    keep = np.ones(len(seeds), bool)
+    keep[order[1:]] = (np.diff(seeds[order]) != 0) | (np.diff(place[order]) > LONGEST_GAP) | (np.diff(text) != 0)
+    return keep
+
+
 def _filter_bits(seeds: np.ndarray) -> np.ndarray:
     """Each seed's bit in the filter of repeated seeds, which has a stretch for each part."""
     size = FILTER_BITS >> PART_BITS
@@ -367,6 +380,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             place, hashes = np.concatenate((place, whole)), np.concatenate((hashes, stretch_hashes(words, max(least_words, SEED_SPAN))[whole]))
             order = np.argsort(place, kind="stable")
             place, hashes = place[order], hashes[order]
+        keep = _first_of_repeats(place, hashes, bounds)
+        place, hashes = place[keep], hashes[keep]
         offsets = np.searchsorted(place, bounds)
         place = place - np.repeat(bounds[:-1], np.diff(offsets))
         offsets = pa.array(offsets, pa.int32())
