@@ -300,31 +300,34 @@ def similar_parts(x: np.ndarray, y: np.ndarray, at_x: np.ndarray, at_y: np.ndarr
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of the matches of each pair of texts, from rows sorted by pair and place."""
     names = ["text_a", "text_b", "at_a", "at_b"]
-    held: tuple | None = None
-
-    def done(pair: tuple[int, int], x: list[int], y: list[int]) -> pa.RecordBatch:
-        x, y = thin(np.array(x), np.array(y))  # copies of a text that several tasks have read repeat its matches
-        parts = chain(x, y)
-        columns = [[pair[0]] * len(parts), [pair[1]] * len(parts), [[x[i] for i in p] for p in parts], [[y[i] for i in p] for p in parts]]
-        types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+    types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+    pair: tuple[int, int] | None = None
+    held: list[tuple[np.ndarray, np.ndarray]] = []  # the matches of this pair so far
+    rows: list[tuple] = []
+
+    def finish() -> None:
+        if held:
+            x, y = thin(*map(np.concatenate, zip(*held)))  # copies of a text that several tasks have read repeat its matches
+            rows.extend((*pair, [x[i] for i in part], [y[i] for i in part]) for part in chain(x, y))
+            held.clear()
+
+    def found() -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * len(names)
+        rows.clear()
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     for batch in batches:
         a, b, x, y = (batch.column(c).to_numpy() for c in ("text_a", "text_b", "x", "y"))
         cuts = [0, *(np.flatnonzero((np.diff(a) != 0) | (np.diff(b) != 0)) + 1).tolist(), len(a)]
         for i, j in zip(cuts, cuts[1:]):
-            if j == i:
-                continue
-            pair, rows = (int(a[i]), int(b[i])), (x[i:j].tolist(), y[i:j].tolist())
-            if held and held[0] == pair:
-                held[1].extend(rows[0])
-                held[2].extend(rows[1])
-            else:
-                if held:
-                    yield done(*held)
-                held = (pair, *rows)
-    if held:
-        yield done(*held)
+            if j > i:
+                if pair != (int(a[i]), int(b[i])):
+                    finish()
+                    pair = int(a[i]), int(b[i])
+                held.append((x[i:j], y[i:j]))
+        yield found()
+    finish()
+    yield found()
 
 
 def _in_filter(spark: SparkSession, keys: DataFrame) -> Column:
@@ -413,18 +416,23 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.collect_list(F.struct("chain", "side", "low", "high")).alias("pieces"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, value = None, None
-        for batch in batches:
-            for content, text, wanted in zip(*(batch.column(c) for c in ("content", "text", "pieces"))):
-                if content.as_py() != held:
-                    texts = Texts(pa.array([text.as_py()], pa.string()))
-                    starts, ends, words, _ = word_hashes(texts)
-                    place = texts.code_points()
-                    held, value = content.as_py(), (words.astype(np.uint32).view(np.int32), place[starts].astype(np.int32), place[ends].astype(np.int32))
-                rows = wanted.as_py()
-                columns = [[v[r["low"]:r["high"]] for r in rows] for v in value]
-                yield pa.RecordBatch.from_arrays([pa.array([r["chain"] for r in rows]), pa.array([r["side"] for r in rows]),
-                                                  *(pa.array(c, pa.list_(pa.int32())) for c in columns)], ["chain", "side", "hash", "begin", "finish"])
+        for chunk in text_chunks(batches, "text"):
+            _, first, text_of = np.unique(chunk.column("content").to_numpy(), return_index=True, return_inverse=True)
+            texts = Texts(chunk.column("text").take(pa.array(first)))
+            starts, ends, words, bounds = word_hashes(texts)
+            bounds, before = np.array(bounds), texts.code_points()
+            origin = before[texts.offsets[:-1]]
+            wanted = chunk.column("pieces")
+            row = np.repeat(text_of, wanted.value_lengths().to_numpy())
+            chains_of, side, low, high = wanted.flatten().flatten()
+            low, high = (np.minimum(bounds[row] + v.to_numpy(), bounds[row + 1]) for v in (low, high))
+            size = high - low
+            offsets = np.concatenate(([0], np.cumsum(size)))
+            at = np.arange(offsets[-1]) + np.repeat(low - offsets[:-1], size)
+            shift = np.repeat(origin[row], size)
+            columns = [words[at].astype(np.uint32).view(np.int32), before[starts[at]] - shift, before[ends[at]] - shift]
+            yield pa.RecordBatch.from_arrays([chains_of, side, *(
+                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(c, pa.int32())) for c in columns)], ["chain", "side", "hash", "begin", "finish"])
 
     words_of = asked.join(texts, "content").select("content", "text", "pieces").mapInArrow(
         cut, "chain long, side string, hash array<int>, begin array<int>, finish array<int>")
