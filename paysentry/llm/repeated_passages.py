@@ -2,8 +2,8 @@
 
 1. Seeds: hashes of six words out of seven in a row, the middle one left out, at every place. Texts that
    differ in every fourth word still share them. Those that occur only once are sorted out first, by a
-   filter of fixed size. Where all seeds of a stretch of the least length occur again, its words together
-   are a seed too: its parts may have their first occurrences in different texts.
+   filter of fixed size. Pairs of seeds up to 40 words apart are seeds too: the lines of a passage may have
+   their first occurrences in different texts.
 2. Each seed is matched with its first occurrence in the corpus only, so a passage in many documents
    gives as many matches, not pairs of all of them.
 3. Matches between two texts that lie in the same order in both are chained; a Fenwick tree finds the
@@ -41,6 +41,8 @@ PART_BITS = 10
 GAP_COST = 0.1
 #: Chains are split where more words than this lie between two matches.
 LONGEST_GAP = 40
+#: How many words after a seed the other seed of a pair begins: from the first number on, before the second.
+PAIR_REACH = (12, 40)
 
 
 def seed_hashes(words: np.ndarray) -> np.ndarray:
@@ -52,14 +54,27 @@ def seed_hashes(words: np.ndarray) -> np.ndarray:
     return total
 
 
-def stretch_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each ``size`` words in a row, put together from hashes of 2, 4, 8 and so on."""
-    total, span = words, 1
-    while span < size:
-        step = min(span, size - span)
-        total = mix(total[:-step] * np.uint64(0x9E3779B97F4A7C15) + total[step:])
+def seed_pairs(place: np.ndarray, seeds: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of every third seed (by its hash), and a hash of each with the smallest seed that follows it in PAIR_REACH words.
+
+    Two texts that share both seeds are matched even if each alone occurs first in some other text.
+    ``text`` is the number of the text that each seed lies in; ``place`` rises.
+    """
+    if not len(place):
+        return place, seeds
+    none = np.iinfo(np.uint64).max
+    near, far = PAIR_REACH
+    at = place + text * far  # leaves room between the texts
+    least = np.full(int(at[-1]) + 2 * far, none)
+    least[at] = seeds
+    width, span = far - near, 1
+    while span < width:
+        step = min(span, width - span)
+        least = np.minimum(least[:-step], least[step:])
         span += step
-    return total
+    second = least[at + near]
+    chosen = np.flatnonzero((seeds % np.uint64(3) == 0) & (second != none))
+    return chosen, mix(seeds[chosen] * np.uint64(0x9E3779B97F4A7C15) + second[chosen])
 
 
 def _text_seeds(words: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,16 +93,15 @@ def _new_texts(texts: Texts, seen: set[int]) -> np.ndarray:
     return np.array(new, bool)
 
 
-def _first_of_repeats(place: np.ndarray, seeds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _first_of_repeats(place: np.ndarray, seeds: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Which seeds do not occur again among the last LONGEST_GAP words before them in the same text; ``place`` rises.
 
     A word or line repeated over and over would match one place of another text as often. Its first
     occurrence is enough, as the alignment goes on from there.
     """
     order = np.argsort(seeds, kind="stable")
-    text = np.searchsorted(bounds, place[order], "right")
     keep = np.ones(len(seeds), bool)
-    keep[order[1:]] = (np.diff(seeds[order]) != 0) | (np.diff(place[order]) > LONGEST_GAP) | (np.diff(text) != 0)
+    keep[order[1:]] = (np.diff(seeds[order]) != 0) | (np.diff(place[order]) > LONGEST_GAP) | (np.diff(text[order]) != 0)
     return keep
 
 
@@ -356,35 +370,29 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Columns: ``key``, start and end (characters), source_id, source_start, source_end, n_words and
     similarity. The source has the first occurrence; of documents with equal texts, the one with the smallest
     key counts. Null, empty and short texts give no rows, and repeated rows one for each repetition.
+    Where a word or line is repeated over and over, a passage may end ``least_words`` after its first occurrence.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("content")).where(F.col(text).isNotNull())
 
-    def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-        starts, ends = texts.spans(NOT_SPACE)
-        return starts, ends, texts.hashes(starts, ends, lower=True), texts.bounds(starts).tolist()
-
     repeated = spark.sparkContext.broadcast(repeated_seeds(source))
     seen: set[int] = set()  # each task begins with an empty one
 
     def find_seeds(column: pa.Array) -> list[pa.Array]:
         texts = Texts(column)
-        _, _, words, bounds = word_hashes(texts)
-        bounds = np.array(bounds)
+        starts, ends = texts.spans(NOT_SPACE)
+        words, bounds = texts.hashes(starts, ends, lower=True), texts.bounds(starts)
         found, again = _text_seeds(words, bounds, _new_texts(texts, seen))  # copies of a text give their seeds once
         bit = _filter_bits(found)
         again &= (repeated.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
         place, hashes = np.flatnonzero(again), found[again]
-        run = max(least_words - SEED_SPAN + 1, 1)
-        total = np.concatenate(([0], np.cumsum(again)))
-        whole = np.flatnonzero(total[run:] - total[:-run] == run) if len(total) > run else place[:0]
-        if len(whole):
-            place, hashes = np.concatenate((place, whole)), np.concatenate((hashes, stretch_hashes(words, max(least_words, SEED_SPAN))[whole]))
-            order = np.argsort(place, kind="stable")
-            place, hashes = place[order], hashes[order]
-        keep = _first_of_repeats(place, hashes, bounds)
-        place, hashes = place[keep], hashes[keep]
+        text_of = np.searchsorted(bounds, place, "right")
+        keep = _first_of_repeats(place, hashes, text_of)
+        first, pairs = seed_pairs(place, hashes, text_of)
+        place, hashes = np.concatenate((place[keep], place[first[keep[first]]])), np.concatenate((hashes[keep], pairs[keep[first]]))
+        order = np.argsort(place, kind="stable")
+        place, hashes = place[order], hashes[order]
         offsets = np.searchsorted(place, bounds)
         place = place - np.repeat(bounds[:-1], np.diff(offsets))
         offsets = pa.array(offsets, pa.int32())
@@ -419,36 +427,43 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         for chunk in text_chunks(batches, "text"):
             _, first, text_of = np.unique(chunk.column("content").to_numpy(), return_index=True, return_inverse=True)
             texts = Texts(chunk.column("text").take(pa.array(first)))
-            starts, ends, words, bounds = word_hashes(texts)
-            bounds, before = np.array(bounds), texts.code_points()
+            starts, ends = texts.spans(NOT_SPACE)
+            bounds, before = texts.bounds(starts), texts.code_points()
             origin = before[texts.offsets[:-1]]
             wanted = chunk.column("pieces")
             row = np.repeat(text_of, wanted.value_lengths().to_numpy())
             chains_of, side, low, high = wanted.flatten().flatten()
             low, high = (np.minimum(bounds[row] + v.to_numpy(), bounds[row + 1]) for v in (low, high))
-            size = high - low
-            offsets = np.concatenate(([0], np.cumsum(size)))
-            at = np.arange(offsets[-1]) + np.repeat(low - offsets[:-1], size)
-            shift = np.repeat(origin[row], size)
-            columns = [words[at].astype(np.uint32).view(np.int32), before[starts[at]] - shift, before[ends[at]] - shift]
-            yield pa.RecordBatch.from_arrays([chains_of, side, *(
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(c, pa.int32())) for c in columns)], ["chain", "side", "hash", "begin", "finish"])
+            begin, end = starts[low], ends[high - 1]
+            data = memoryview(texts.data)
+            words_there = pa.array([data[i:j].tobytes() for i, j in zip(begin.tolist(), end.tolist())], pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([chains_of, side, pa.array(before[begin] - origin[row], pa.int64()), words_there], ["chain", "side", "origin", "words"])
 
     words_of = asked.join(texts, "content").select("content", "text", "pieces").mapInArrow(
-        cut, "chain long, side string, hash array<int>, begin array<int>, finish array<int>")
-    both = words_of.groupBy("chain").agg(*(F.max(F.when(F.col("side") == n, F.struct("hash", "begin", "finish"))).alias(n) for n in "ab"))
+        cut, "chain long, side string, origin long, words string")
+    both = words_of.groupBy("chain").agg(*(F.max(F.when(F.col("side") == n, F.struct("origin", "words"))).alias(n) for n in "ab"))
     shifted = lambda n: F.transform(f"at_{n}", lambda p: p - low(f"at_{n}")).alias(f"at_{n}")
     aligned = chains.join(both, "chain").select("text_a", "text_b", shifted("a"), shifted("b"), *(
-        F.col(f"{n}.{c}").alias(f"{c}_{n}") for n in "ab" for c in ("hash", "begin", "finish")))
+        F.col(f"{n}.{c}").alias(f"{c}_{n}") for n in "ab" for c in ("origin", "words")))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = {n: (c.offsets.to_numpy(), c.values.to_numpy()) for n, c in zip(batch.schema.names, batch.columns) if pa.types.is_list(c.type)}
+            at = {n: (c.offsets.to_numpy(), c.values.to_numpy()) for n in "ab" for c in [batch.column(f"at_{n}")]}
+            part = {}
+            for n in "ab":
+                texts = Texts(batch.column(f"words_{n}"))
+                starts, ends = texts.spans(NOT_SPACE)
+                before = texts.code_points()
+                shift = batch.column(f"origin_{n}").to_numpy() - before[texts.offsets[:-1]]
+                part[n] = texts.hashes(starts, ends, lower=True), before[starts], before[ends], texts.bounds(starts), shift
+            (hash_a, begin_a, finish_a, bounds_a, shift_a), (hash_b, begin_b, finish_b, bounds_b, shift_b) = part["a"], part["b"]
             rows = []
             for i in range(batch.num_rows):
-                part = {n: v[o[i]:o[i + 1]] for n, (o, v) in lists.items()}
-                for a, b, c, d, similar in similar_parts(part["hash_a"], part["hash_b"], part["at_a"], part["at_b"], least_words, percent):
-                    rows.append((i, part["begin_a"][a], part["finish_a"][b - 1], part["begin_b"][c], part["finish_b"][d - 1], b - a, similar))
+                u, v = int(bounds_a[i]), int(bounds_b[i])
+                for a, b, c, d, similar in similar_parts(hash_a[u:bounds_a[i + 1]], hash_b[v:bounds_b[i + 1]], *(
+                        values[offsets[i]:offsets[i + 1]] for offsets, values in at.values()), least_words, percent):
+                    rows.append((i, begin_a[u + a] + shift_a[i], finish_a[u + b - 1] + shift_a[i],
+                                 begin_b[v + c] + shift_b[i], finish_b[v + d - 1] + shift_b[i], b - a, similar))
             if rows:
                 row, *found = zip(*rows)
                 yield pa.RecordBatch.from_arrays(

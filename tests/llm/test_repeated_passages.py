@@ -107,6 +107,27 @@ def test_passage_of_lines_that_occur_first_in_other_texts(spark, ends):
     assert [r["n_words"] for r in found] == [60]
 
 
+def test_changed_passages_of_lines_that_are_common_elsewhere(spark):
+    docs, pairs = [], []
+    for _ in range(20):
+        lines = [text(12) for _ in range(6)]
+        pairs.append({len(docs), len(docs) + 1})
+        docs += [sum(lines, text(20)), sum((["changed", *line[1:-1], "too"] for line in lines), text(30))]
+        docs += [text(20) + line + text(20) for line in lines for _ in range(20)]
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    found = [{r["doc_id"], r["source_id"]} for r in repeated_passages(frame).collect()]
+    assert sum(pair in found for pair in pairs) >= 18
+
+
+def test_line_repeated_over_and_over(spark):
+    line = text(8)
+    docs = [text(20) + line * 30 + text(20), line * 20 + text(30), ["so"] * 90, text(9) + ["so"] * 70]
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    found = repeated_passages(frame).collect()
+    assert {frozenset((r["doc_id"], r["source_id"])) for r in found} == {frozenset((0, 1)), frozenset((2, 3))}
+    assert len(found) == 2 and all(r["n_words"] >= 50 and r["similarity"] == 1 for r in found)
+
+
 def test_unlike_words_between_two_passages_do_not_hide_them(spark):
     first, second = text(55), text(55)
     docs = [first + text(38) + second, first + text(38) + second]
