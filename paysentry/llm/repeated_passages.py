@@ -93,16 +93,18 @@ def _new_texts(texts: Texts, seen: set[int]) -> np.ndarray:
     return np.array(new, bool)
 
 
-def _first_of_repeats(place: np.ndarray, seeds: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Which seeds do not occur again among the last LONGEST_GAP words before them in the same text; ``place`` rises.
+def _first_of_repeats(place: np.ndarray, seeds: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the seeds that do not occur among the last LONGEST_GAP words before them in the same text, and the words
+    from each to the end of its last repetition. ``place`` rises.
 
     A word or line repeated over and over would match one place of another text as often. Its first
     occurrence is enough, as the alignment goes on from there.
     """
     order = np.argsort(seeds, kind="stable")
-    keep = np.ones(len(seeds), bool)
-    keep[order[1:]] = (np.diff(seeds[order]) != 0) | (np.diff(place[order]) > LONGEST_GAP) | (np.diff(text[order]) != 0)
-    return keep
+    new = np.ones(len(seeds), bool)
+    new[1:] = (np.diff(seeds[order]) != 0) | (np.diff(place[order]) > LONGEST_GAP) | (np.diff(text[order]) != 0)
+    first = order[new]
+    return first, place[order[np.append(new[1:], True)[:len(new)]]] - place[first] + SEED_SPAN
 
 
 def _filter_bits(seeds: np.ndarray) -> np.ndarray:
@@ -143,7 +145,7 @@ def repeated_seeds(texts: DataFrame) -> np.ndarray:
     marks = (texts.select("text").mapInArrow(deal, "part int, keys binary").repartition("part").sortWithinPartitions("part")
              .mapInArrow(mark, "part int, bits binary"))
     bits = np.zeros((1 << PART_BITS, size // 8), np.uint8)
-    for row in marks.collect():
+    for row in _stored(marks).collect():
         bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.reshape(-1)
 
@@ -344,6 +346,17 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield found()
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """A checkpoint of the rows; the shuffled files behind it are removed at once instead of when Spark's driver next tidies up."""
+    conf, name = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, None)
+    conf.set(name, "true")
+    try:
+        return rows.select("*").checkpoint()
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)
+
+
 def _in_filter(spark: SparkSession, keys: DataFrame) -> Column:
     """Whether ``content`` may be among ``keys``: never false for one that is. The filter's size is fixed."""
     bit = F.pmod("content", F.lit(FILTER_BITS)) + 1
@@ -388,9 +401,11 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         again &= (repeated.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
         place, hashes = np.flatnonzero(again), found[again]
         text_of = np.searchsorted(bounds, place, "right")
-        keep = _first_of_repeats(place, hashes, text_of)
-        first, pairs = seed_pairs(place, hashes, text_of)
-        place, hashes = np.concatenate((place[keep], place[first[keep[first]]])), np.concatenate((hashes[keep], pairs[keep[first]]))
+        first, length = _first_of_repeats(place, hashes, text_of)
+        long = first[length >= least_words]  # matched with one another, not with a short repetition
+        paired, pairs = seed_pairs(place, hashes, text_of)
+        new = np.isin(paired, first)
+        place, hashes = (np.concatenate(c) for c in ((place[first], place[long], place[paired[new]]), (hashes[first], mix(~hashes[long]), pairs[new])))
         order = np.argsort(place, kind="stable")
         place, hashes = place[order], hashes[order]
         offsets = np.searchsorted(place, bounds)
@@ -401,17 +416,20 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     seeded = with_text_columns(source.withColumn("length", F.length("text")), [
         StructField("words", IntegerType()), StructField("seed", ArrayType(LongType())), StructField("place", ArrayType(IntegerType()))],
-        find_seeds, keep=["key", "content", "length"]).checkpoint()
+        find_seeds, keep=["key", "content", "length"])
+    seeded = _stored(seeded)
     first = seeded.groupBy("content").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
     places = (seeded.select("content", F.explode(F.arrays_zip("seed", "place")).alias("s"))
               .select("content", "s.seed", F.col("s.place").alias("x")))
     # The first text is found by a sum on each side of the shuffle, so counting a seed of very many texts is spread over all tasks.
+    # It is stored, so that the join reads both sides as they are and can split a frequent seed.
     sources = (places.groupBy("seed").agg(F.count("*").alias("n"), F.min("content").alias("text_b"), F.min_by("x", "content").alias("y"))
                .where("n > 1").drop("n"))
+    sources = _stored(sources)
     matches = places.join(sources, "seed").where("content <> text_b").select(F.col("content").alias("text_a"), "text_b", "x", "y")
-    chains = (matches.repartition("text_a", "text_b").sortWithinPartitions("text_a", "text_b", "x", "y")
-              .mapInArrow(_chains, "text_a long, text_b long, at_a array<int>, at_b array<int>")
-              .withColumn("chain", F.monotonically_increasing_id()).checkpoint())
+    chains = _stored(matches.repartition("text_a", "text_b").sortWithinPartitions("text_a", "text_b", "x", "y")
+                     .mapInArrow(_chains, "text_a long, text_b long, at_a array<int>, at_b array<int>")
+                     .withColumn("chain", F.monotonically_increasing_id()))
 
     reach = max(LONGEST_GAP, least_words)  # a passage may go on so far, at least, from its only match
     low = lambda at: F.greatest(F.element_at(at, 1) - reach, F.lit(0))
