@@ -357,9 +357,9 @@ def _stored(rows: DataFrame) -> DataFrame:
         conf.unset(name) if before is None else conf.set(name, before)
 
 
-def _in_filter(spark: SparkSession, keys: DataFrame) -> Column:
-    """Whether ``content`` may be among ``keys``: never false for one that is. The filter's size is fixed."""
-    bit = F.pmod("content", F.lit(FILTER_BITS)) + 1
+def _in_filter(spark: SparkSession, keys: DataFrame, column: str) -> Column:
+    """Whether ``column`` may be among that of ``keys``: never false for one that is. The filter's size is fixed."""
+    bit = F.pmod(column, F.lit(FILTER_BITS)) + 1
     marks = keys.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("n")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -368,13 +368,13 @@ def _in_filter(spark: SparkSession, keys: DataFrame) -> Column:
     shared = spark.sparkContext.broadcast(bits)
 
     @F.pandas_udf("boolean")
-    def listed(content):
-        at = content.to_numpy() % FILTER_BITS
+    def listed(values):
+        at = values.to_numpy() % FILTER_BITS
         import pandas as pd
 
         return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
 
-    return listed("content")
+    return listed(column)
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 50, percent: int = 75) -> DataFrame:
@@ -423,10 +423,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
               .select("content", "s.seed", F.col("s.place").alias("x")))
     # The first text is found by a sum on each side of the shuffle, so counting a seed of very many texts is spread over all tasks.
     # It is stored, so that the join reads both sides as they are and can split a frequent seed.
-    sources = (places.groupBy("seed").agg(F.count("*").alias("n"), F.min("content").alias("text_b"), F.min_by("x", "content").alias("y"))
-               .where("n > 1").drop("n"))
+    sources = (places.groupBy("seed").agg(F.max("content").alias("last"), F.min("content").alias("text_b"), F.min_by("x", "content").alias("y"))
+               .where("last <> text_b").drop("last"))
     sources = _stored(sources)
-    matches = places.join(sources, "seed").where("content <> text_b").select(F.col("content").alias("text_a"), "text_b", "x", "y")
+    matches = places.where(_in_filter(spark, sources, "seed")).join(sources, "seed").where("content <> text_b").select(F.col("content").alias("text_a"), "text_b", "x", "y")
     chains = _stored(matches.repartition("text_a", "text_b").sortWithinPartitions("text_a", "text_b", "x", "y")
                      .mapInArrow(_chains, "text_a long, text_b long, at_a array<int>, at_b array<int>")
                      .withColumn("chain", F.monotonically_increasing_id()))
@@ -436,7 +436,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     piece = lambda n: F.struct(F.col(f"text_{n}").alias("content"), F.lit(n).alias("side"), low(f"at_{n}").alias("low"),
                                (F.element_at(f"at_{n}", -1) + SEED_SPAN + reach).alias("high"))
     pieces = chains.select("chain", F.explode(F.array(piece("a"), piece("b"))).alias("p")).select("chain", "p.*")
-    texts = source.select("text", "content").where(_in_filter(spark, pieces)).dropDuplicates(["content"])
+    texts = source.select("text", "content").where(_in_filter(spark, pieces, "content")).dropDuplicates(["content"])
     # A text in very many chains is read for some of them at a time.
     asked = pieces.groupBy("content", F.pmod(F.xxhash64("chain"), F.lit(256)).alias("part")).agg(
         F.collect_list(F.struct("chain", "side", "low", "high")).alias("pieces"))
