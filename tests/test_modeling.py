@@ -79,6 +79,17 @@ def test_contributions_add_up_to_the_margin(spark, features, monkeypatch):
         assert r["reason_codes"] == ("; ".join(best) or "No strong risk signal")
 
 
+# Learners -------------------------------------------------------------------------------
+
+
+def test_forest_learns_from_small_parts_of_the_rows(spark, features, monkeypatch):
+    parts = []
+    monkeypatch.setattr(md, "FOREST_TASK_ROWS", 300, raising=False)
+    monkeypatch.setattr(md.RandomForestClassifier, "fit", lambda self, data: parts.extend(data.rdd.glom().map(len).collect()))
+    md.fit_forest(features.coalesce(1))
+    assert sum(parts) == features.count() and max(parts) <= 301
+
+
 # Evaluation -----------------------------------------------------------------------------
 
 
