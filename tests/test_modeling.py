@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from paysentry.operators import models as md
@@ -82,6 +83,15 @@ def test_contributions_add_up_to_the_margin(spark, features, monkeypatch):
 # Learners -------------------------------------------------------------------------------
 
 
+def test_boosted_trees_are_those_of_mllib(spark, features):
+    counts = md.label_counts(features)
+    data = md.assemble(md.with_weight(features, {0: 1.0, 1: counts[0] / counts[1]}))
+    plain = GBTClassifier(labelCol="is_fraud", weightCol="w", maxIter=5, maxDepth=4, stepSize=0.1, seed=42).fit(data)
+    found, expected = (md.tree_probabilities(m, features).toPandas().set_index("transaction_id")["probability"].sort_index()
+                       for m in (md.fit_boosted(features, rounds=5), plain))
+    pd.testing.assert_series_equal(found, expected, rtol=1e-9)
+
+
 def test_forest_learns_from_small_parts_of_the_rows(spark, features, monkeypatch):
     parts = []
     monkeypatch.setattr(md, "FOREST_TASK_ROWS", 300, raising=False)
