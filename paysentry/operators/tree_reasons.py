@@ -6,8 +6,9 @@ count by their share of the training weight.
 
 A leaf adds its value times a factor for each feature on its path: whether the row passes the feature's splits,
 or the share of the weight that does, while the feature is unknown. A path has few features, so all answers are
-worked out beforehand: a table for each leaf has the contributions for every set of passed features. Explaining
-a row takes one look into each table.
+worked out beforehand: a table for each leaf has the contributions for every set of passed features. The splits cut
+each feature into a few ranges, and leaves that share features are added up in one table by range, so that
+explaining a row takes about one look for each tree.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,11 +97,47 @@ def explain(rows: np.ndarray, leaves: list[Leaf]) -> np.ndarray:
     return out.T
 
 
+class RangeTables:
+    """The sums of :func:`explain` for every combination of ranges, in tables of at most ``most`` rows."""
+
+    def __init__(self, leaves: list[Leaf], features: int, most: int = 1024):
+        cuts = lambda some: [sorted({v for leaf in some for v in leaf.path.get(i, ())[:2] if math.isfinite(v)}) for i in range(features)]
+        groups: list[list[Leaf]] = [[]]
+        for leaf in leaves:
+            if groups[-1] and math.prod(len(c) + 1 for c in cuts([*groups[-1], leaf])) > most:
+                groups.append([])
+            groups[-1].append(leaf)
+        self.cuts = [np.array(c) for c in cuts(leaves)]
+        self.tables = []
+        for group in groups:
+            own, steps, size = cuts(group), {}, 1
+            for i in range(features):
+                if own[i]:  # the row of the table moves on by this much for each range of the whole model
+                    steps[i] = size * np.searchsorted(own[i], np.append(self.cuts[i], math.inf))
+                    size *= len(own[i]) + 1
+            grid = np.zeros((size, features))
+            row, step = np.arange(size), 1
+            for i in steps:
+                grid[:, i] = np.append(own[i], math.inf)[row // step % (len(own[i]) + 1)]
+                step *= len(own[i]) + 1
+            self.tables.append((steps, explain(grid, group)))
+
+    def explain(self, rows: np.ndarray) -> np.ndarray:
+        ranges = [np.searchsorted(c, column) for c, column in zip(self.cuts, np.ascontiguousarray(rows.T))]
+        out = np.zeros(rows.shape)
+        for steps, table in self.tables:
+            out += table[sum((step[ranges[i]] for i, step in steps.items()), np.zeros(len(rows), np.int64))]
+        return out
+
+
 def contributions(leaves: list[Leaf], features: list[str]) -> Column:
     """An array with the contribution of each of the feature columns."""
-    @F.pandas_udf("array<double>")
-    def explained(rows: pd.Series) -> pd.Series:
-        return pd.Series(list(explain(np.stack(rows.to_numpy()), leaves))) if len(rows) else pd.Series([], dtype=object)
+    tables = RangeTables(leaves, len(features))
+
+    @F.arrow_udf("array<double>")
+    def explained(rows: pa.Array) -> pa.Array:
+        found = tables.explain(rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(features)))
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * len(features)), pa.array(found.reshape(-1)))
 
     return explained(F.array(*features))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paysentry.operators import models as md
 from paysentry.operators.features import MODEL_FEATURES, feature_matrix
 from paysentry.operators.scoring import load_model
-from paysentry.operators.tree_reasons import explain, tree_leaves
+from paysentry.operators.tree_reasons import RangeTables, explain, tree_leaves
 from paysentry.plans import modeling
 from paysentry.session import checkpoint_root
 from paysentry.sources.tables import read_table
@@ -80,6 +80,14 @@ def test_contributions_add_up_to_the_margin(spark, features, monkeypatch):
         assert r["reason_codes"] == ("; ".join(best) or "No strong risk signal")
 
 
+def test_tables_of_ranges_give_the_same_contributions(spark, features):
+    leaves = tree_leaves(spark, md.fit_boosted(features, rounds=3))
+    rows = np.array(features.select(*MODEL_FEATURES).limit(500).collect(), float)
+    tables = RangeTables(leaves, len(MODEL_FEATURES), most=100)
+    assert len(tables.tables) > 1
+    assert np.allclose(tables.explain(rows), explain(rows, leaves), atol=1e-12)
+
+
 # Learners -------------------------------------------------------------------------------
 
 
