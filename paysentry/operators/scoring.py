@@ -123,7 +123,9 @@ def top_positive(model: StoredModel, k: int = 3) -> Column:
 
 def reason_codes(model: StoredModel, k: int = 3) -> Column:
     phrases = F.transform(top_positive(model, k), lambda s: s["phrase"])
-    return F.when(F.size(phrases) > 0, F.array_join(phrases, "; ")).otherwise(F.lit(NO_SIGNAL))
+    # As the element of an array the phrases are ranked once, not again for each mention.
+    joined = F.transform(F.array(phrases), lambda p: F.when(F.size(p) > 0, F.array_join(p, "; ")).otherwise(F.lit(NO_SIGNAL)))
+    return joined[0]
 
 
 def score(rows: DataFrame, model: StoredModel, with_reasons: bool = True) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paysentry.operators import models as md
 from paysentry.operators.features import MODEL_FEATURES, feature_matrix
-from paysentry.operators.scoring import load_model
+from paysentry.operators.scoring import StoredModel, Term, load_model, reason_codes
 from paysentry.operators.tree_reasons import RangeTables, explain, tree_leaves
 from paysentry.plans import modeling
 from paysentry.session import checkpoint_root
@@ -180,3 +180,10 @@ def test_exported_model_scores_alike_when_reloaded(spark, features, tmp_path):
 def test_best_model_of_a_tie(spark):
     rows = spark.createDataFrame([("random_forest", 0.7), ("boosted_trees", 0.7), ("logistic_regression", 0.6)], "model string, roc_auc double")
     assert tuple(modeling.best_model(rows).first()) == ("boosted_trees", 0.7)
+
+
+def test_reasons_are_ranked_once(spark):
+    model = StoredModel(0.0, (Term("amount", 1, 0.0, 1.0, 1.0, "Large amount"),))
+    rows = spark.createDataFrame([(2.0,), (-2.0,)], "amount double").select(reason_codes(model).alias("reasons"))
+    assert [r["reasons"] for r in rows.collect()] == ["Large amount", "No strong risk signal"]
+    assert rows._jdf.queryExecution().analyzed().toString().count("sort_array(") == 1
