@@ -11,12 +11,15 @@
 4. The words of each chain, even of a single match, are aligned, which gives the passage's bounds and its
    similarity. A chain that is not similar enough as a whole is split at its longest gap.
 
+Seeds are matched, and passages aligned, a part at a time in large tables, so that only a part of the shuffled rows is on disk.
+
 Documents with the same text are handled as one text; all but the first are reported as whole copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -28,7 +31,7 @@ from pyspark.sql.window import Window
 
 from paysentry.llm.near_duplicates import FILTER_BITS
 from paysentry.llm.text import NOT_SPACE, Texts, mix, text_chunks, with_text_columns
-from paysentry.session import checkpoint_root
+from paysentry.session import checkpoint_root, fresh_dir
 from paysentry.sources.tables import table_path
 
 #: The words that a seed compares, counted from its place, and how many of them are in a row at its beginning.
@@ -43,6 +46,10 @@ GAP_COST = 0.1
 LONGEST_GAP = 40
 #: How many words after a seed the other seed of a pair begins: from the first number on, before the second.
 PAIR_REACH = (12, 40)
+#: Seeds are stored in so many slices by their hash. A round matches as many slices as have about ROUND_SEEDS seeds, one at least.
+SLICES, ROUND_SEEDS = 8, 4_000_000
+#: Passages are aligned in so many rounds at most, as every round reads the texts again.
+ALIGN_ROUNDS = 2
 
 
 def seed_hashes(words: np.ndarray) -> np.ndarray:
@@ -348,11 +355,16 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _stored(rows: DataFrame) -> DataFrame:
     """A checkpoint of the rows; the shuffled files behind it are removed at once instead of when Spark's driver next tidies up."""
-    conf, name = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return _free_shuffles(rows.sparkSession, lambda: rows.select("*").checkpoint())
+
+
+def _free_shuffles(spark: SparkSession, run: Callable[[], DataFrame | None]) -> DataFrame | None:
+    """Run a query and remove its shuffled files as soon as it ends."""
+    conf, name = spark.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = conf.get(name, None)
     conf.set(name, "true")
     try:
-        return rows.select("*").checkpoint()
+        return run()
     finally:
         conf.unset(name) if before is None else conf.set(name, before)
 
@@ -377,48 +389,8 @@ def _in_filter(spark: SparkSession, keys: DataFrame, column: str) -> Column:
     return listed(column)
 
 
-def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 50, percent: int = 75) -> DataFrame:
-    """Passages of ``least_words`` or more that a document shares with an earlier one, at ``percent`` similarity or more.
-
-    Columns: ``key``, start and end (characters), source_id, source_start, source_end, n_words and
-    similarity. The source has the first occurrence; of documents with equal texts, the one with the smallest
-    key counts. Null, empty and short texts give no rows, and repeated rows one for each repetition.
-    Where a word or line is repeated over and over, a passage may end ``least_words`` after its first occurrence.
-    """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("content")).where(F.col(text).isNotNull())
-
-    repeated = spark.sparkContext.broadcast(repeated_seeds(source))
-    seen: set[int] = set()  # each task begins with an empty one
-
-    def find_seeds(column: pa.Array) -> list[pa.Array]:
-        texts = Texts(column)
-        starts, ends = texts.spans(NOT_SPACE)
-        words, bounds = texts.hashes(starts, ends, lower=True), texts.bounds(starts)
-        found, again = _text_seeds(words, bounds, _new_texts(texts, seen))  # copies of a text give their seeds once
-        bit = _filter_bits(found)
-        again &= (repeated.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-        place, hashes = np.flatnonzero(again), found[again]
-        text_of = np.searchsorted(bounds, place, "right")
-        first, length = _first_of_repeats(place, hashes, text_of)
-        long = first[length >= least_words]  # matched with one another, not with a short repetition
-        paired, pairs = seed_pairs(place, hashes, text_of)
-        new = np.isin(paired, first)
-        place, hashes = (np.concatenate(c) for c in ((place[first], place[long], place[paired[new]]), (hashes[first], mix(~hashes[long]), pairs[new])))
-        order = np.argsort(place, kind="stable")
-        place, hashes = place[order], hashes[order]
-        offsets = np.searchsorted(place, bounds)
-        place = place - np.repeat(bounds[:-1], np.diff(offsets))
-        offsets = pa.array(offsets, pa.int32())
-        return [pa.array(np.diff(bounds), pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64))),
-                pa.ListArray.from_arrays(offsets, pa.array(place.astype(np.int32)))]
-
-    seeded = with_text_columns(source.withColumn("length", F.length("text")), [
-        StructField("words", IntegerType()), StructField("seed", ArrayType(LongType())), StructField("place", ArrayType(IntegerType()))],
-        find_seeds, keep=["key", "content", "length"])
-    seeded = _stored(seeded)
-    first = seeded.groupBy("content").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
+def _matches(seeded: DataFrame) -> DataFrame:
+    """Each place of a seed with the seed's first place in another text. ``seeded`` has the arrays ``seed`` and ``place``."""
     places = (seeded.select("content", F.explode(F.arrays_zip("seed", "place")).alias("s"))
               .select("content", "s.seed", F.col("s.place").alias("x")))
     # The first text is found by a sum on each side of the shuffle, so counting a seed of very many texts is spread over all tasks.
@@ -426,17 +398,18 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sources = (places.groupBy("seed").agg(F.max("content").alias("last"), F.min("content").alias("text_b"), F.min_by("x", "content").alias("y"))
                .where("last <> text_b").drop("last"))
     sources = _stored(sources)
-    matches = places.where(_in_filter(spark, sources, "seed")).join(sources, "seed").where("content <> text_b").select(F.col("content").alias("text_a"), "text_b", "x", "y")
-    chains = _stored(matches.repartition("text_a", "text_b").sortWithinPartitions("text_a", "text_b", "x", "y")
-                     .mapInArrow(_chains, "text_a long, text_b long, at_a array<int>, at_b array<int>")
-                     .withColumn("chain", F.monotonically_increasing_id()))
+    return (places.where(_in_filter(seeded.sparkSession, sources, "seed")).join(sources, "seed").where("content <> text_b")
+            .select(F.col("content").alias("text_a"), "text_b", "x", "y"))
+
 
+def _aligned(source: DataFrame, chains: DataFrame, least_words: int, percent: int) -> DataFrame:
+    """The passages that the chains' words give, with the bounds in characters of both texts."""
     reach = max(LONGEST_GAP, least_words)  # a passage may go on so far, at least, from its only match
     low = lambda at: F.greatest(F.element_at(at, 1) - reach, F.lit(0))
     piece = lambda n: F.struct(F.col(f"text_{n}").alias("content"), F.lit(n).alias("side"), low(f"at_{n}").alias("low"),
                                (F.element_at(f"at_{n}", -1) + SEED_SPAN + reach).alias("high"))
     pieces = chains.select("chain", F.explode(F.array(piece("a"), piece("b"))).alias("p")).select("chain", "p.*")
-    texts = source.select("text", "content").where(_in_filter(spark, pieces, "content")).dropDuplicates(["content"])
+    texts = source.select("text", "content").where(_in_filter(source.sparkSession, pieces, "content")).dropDuplicates(["content"])
     # A text in very many chains is read for some of them at a time.
     asked = pieces.groupBy("content", F.pmod(F.xxhash64("chain"), F.lit(256)).alias("part")).agg(
         F.collect_list(F.struct("chain", "side", "low", "high")).alias("pieces"))
@@ -493,16 +466,91 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         passages, "text_a long, text_b long, start long, end long, source_start long, source_end long, n_words long, similarity double")
     # Parts of a passage that were chained apart are found within one another.
     within = lambda p, q: (p != q) & (p["start"] >= q["start"]) & (p["end"] <= q["end"]) & (p["source_start"] >= q["source_start"]) & (p["source_end"] <= q["source_end"])
-    shared = (shared.groupBy("text_a", "text_b").agg(F.collect_list(F.struct(*names[2:])).alias("all")).withColumn("all", F.array_distinct("all"))
-              .select("text_a", "text_b", F.explode(F.filter("all", lambda p: ~F.exists("all", lambda q: within(p, q)))).alias("p"))
-              .select("text_a", "text_b", "p.*"))
+    return (shared.groupBy("text_a", "text_b").agg(F.collect_list(F.struct(*names[2:])).alias("all")).withColumn("all", F.array_distinct("all"))
+            .select("text_a", "text_b", F.explode(F.filter("all", lambda p: ~F.exists("all", lambda q: within(p, q)))).alias("p"))
+            .select("text_a", "text_b", "p.*"))
+
+
+def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 50, percent: int = 75) -> DataFrame:
+    """Passages of ``least_words`` or more that a document shares with an earlier one, at ``percent`` similarity or more.
+
+    Columns: ``key``, start and end (characters), source_id, source_start, source_end, n_words and
+    similarity. The source has the first occurrence; of documents with equal texts, the one with the smallest
+    key counts. Null, empty and short texts give no rows, and repeated rows one for each repetition.
+    Where a word or line is repeated over and over, a passage may end ``least_words`` after its first occurrence.
+    """
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("content")).where(F.col(text).isNotNull())
+
+    repeated = spark.sparkContext.broadcast(repeated_seeds(source))
+    seen: set[int] = set()  # each task begins with an empty one
+
+    def find_seeds(column: pa.Array) -> list[pa.Array]:
+        texts = Texts(column)
+        starts, ends = texts.spans(NOT_SPACE)
+        words, bounds = texts.hashes(starts, ends, lower=True), texts.bounds(starts)
+        found, again = _text_seeds(words, bounds, _new_texts(texts, seen))  # copies of a text give their seeds once
+        bit = _filter_bits(found)
+        again &= (repeated.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+        place, hashes = np.flatnonzero(again), found[again]
+        text_of = np.searchsorted(bounds, place, "right")
+        first, length = _first_of_repeats(place, hashes, text_of)
+        long = first[length >= least_words]  # matched with one another, not with a short repetition
+        paired, pairs = seed_pairs(place, hashes, text_of)
+        new = np.isin(paired, first)
+        place, hashes = (np.concatenate(c) for c in ((place[first], place[long], place[paired[new]]), (hashes[first], mix(~hashes[long]), pairs[new])))
+        order = np.argsort(place, kind="stable")
+        place, hashes = place[order], hashes[order]
+        columns = [pa.array(np.diff(bounds), pa.int32()), pa.array(np.diff(np.searchsorted(place, bounds)), pa.int32())]
+        part = ((hashes >> np.uint64(32)) % np.uint64(SLICES)).astype(np.uint8)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(SLICES + 1))
+        for i, j in zip(cuts, cuts[1:]):
+            own = order[i:j]
+            offsets = np.searchsorted(place[own], bounds)
+            at = place[own] - np.repeat(bounds[:-1], np.diff(offsets))
+            columns += [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(v)) for v in (hashes[own].view(np.int64), at.astype(np.int32))]
+        return columns
+
+    folder = fresh_dir(checkpoint_root(spark), "repeated-passages")
+
+    def remove(name: str) -> None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+    slices = [StructField(f"{c}_{n}", ArrayType(t)) for n in range(SLICES) for c, t in (("seed", LongType()), ("place", IntegerType()))]
+    seeded = with_text_columns(source.withColumn("length", F.length("text")), [StructField("words", IntegerType()), StructField("seeds", IntegerType()), *slices],
+                               find_seeds, keep=["key", "content", "length"])
+    each = F.array(*(F.struct(F.lit(n).alias("slice"), F.col(f"seed_{n}").alias("seed"), F.col(f"place_{n}").alias("place")) for n in range(SLICES)))
+    rows = seeded.select("key", "content", "length", "words", "seeds", F.inline(each))
+    rows.write.partitionBy("slice").parquet(f"{folder}/seeds")
+    seeded = spark.read.schema(rows.schema).parquet(f"{folder}/seeds")
+    about = _stored(seeded.where("slice = 0").select("key", "content", "length", "words", "seeds"))
+    first = about.groupBy("content").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
+    rounds = min(SLICES, 1 + (about.agg(F.sum("seeds")).first()[0] or 0) // ROUND_SEEDS)
+    for n in range(rounds):
+        own = range(n, SLICES, rounds)
+        _free_shuffles(spark, lambda: _matches(seeded.where(F.col("slice").isin(*own))).write.parquet(f"{folder}/matches/{n}"))
+        for i in own:
+            remove(f"seeds/slice={i}")
+    remove("seeds")
+    matches = spark.read.parquet(*(f"{folder}/matches/{n}" for n in range(rounds)))
+    chains = _stored(matches.repartition("text_a", "text_b").sortWithinPartitions("text_a", "text_b", "x", "y")
+                     .mapInArrow(_chains, "text_a long, text_b long, at_a array<int>, at_b array<int>")
+                     .withColumn("chain", F.monotonically_increasing_id()))
+    remove("matches")
+    rounds = min(rounds, ALIGN_ROUNDS)
+    parts = [_stored(_aligned(source, chains.where(F.pmod("text_a", F.lit(rounds)) == n), least_words, percent)) for n in range(rounds)]
+    shared = reduce(DataFrame.unionByName, parts)
+
     partial = (shared.join(first.select(F.col("content").alias("text_a"), F.col("first").alias(key)), "text_a")
                .join(first.select(F.col("content").alias("text_b"), F.col("first").alias("source_id")), "text_b"))
     # Of equal rows with the smallest key, one is the first and the others are copies of it.
     order = F.row_number().over(Window.partitionBy("content", "key").orderBy("length"))
-    copies = (seeded.where(F.col("words") >= least_words).select("key", "content", "length", "words").withColumn("nth", order)
+    copies = (about.where(F.col("words") >= least_words).drop("seeds").withColumn("nth", order)
               .join(first.where("copies > 1"), "content").where((F.col("nth") > 1) | ~F.col("key").eqNullSafe(F.col("first"))))
-    columns = [key, "start", "end", "source_id", *names[4:]]
+    columns = [key, "start", "end", "source_id", "source_start", "source_end", "n_words", "similarity"]
     whole = copies.select(F.col("key").alias(key), F.lit(0).cast("long").alias("start"), F.col("length").cast("long").alias("end"),
                           F.col("first").alias("source_id"), F.lit(0).cast("long").alias("source_start"), F.col("length").cast("long").alias("source_end"),
                           F.col("words").cast("long").alias("n_words"), F.lit(1.0).alias("similarity"))

@@ -1,10 +1,12 @@
 """Shared passages that the tests plant, and the chaining and alignment behind them."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from paysentry.llm import repeated_passages as module
 from paysentry.llm.repeated_passages import align, chain, repeated_passages
 
 rng = random.Random(3)
@@ -133,3 +135,15 @@ def test_unlike_words_between_two_passages_do_not_hide_them(spark):
     docs = [first + text(38) + second, first + text(38) + second]
     frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
     assert [r["n_words"] for r in repeated_passages(frame).collect()] == [55, 55]
+
+
+def test_rounds_find_the_same_and_leave_no_seeds_behind(spark, monkeypatch):
+    shared = " ".join(text(70))
+    frame = spark.createDataFrame([(i, " ".join([*text(30), shared, *text(30)])) for i in range(6)] + [(9, shared), (10, shared)], "doc_id long, text string").cache()
+    before = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("repeated-passages-*"))
+    at_once = sorted(repeated_passages(frame).collect())
+    monkeypatch.setattr(module, "ROUND_SEEDS", 50)
+    assert sorted(repeated_passages(frame).collect()) == at_once
+    assert {k for r in at_once for k in (r["doc_id"], r["source_id"])} == {*range(6), 9, 10}
+    made = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("repeated-passages-*")) - before
+    assert len(made) == 2 and not [f for folder in made for f in folder.rglob("*.parquet")]
