@@ -108,6 +108,23 @@ def test_forest_learns_from_small_parts_of_the_rows(spark, features, monkeypatch
     assert sum(parts) == features.count() and max(parts) <= 301
 
 
+def test_logistic_regression_learns_from_small_parts_of_the_rows(spark, features, monkeypatch):
+    parts, fit = [], md.LogisticRegression.fit
+    monkeypatch.setattr(md, "TASK_ROWS", 300, raising=False)
+    monkeypatch.setattr(md.LogisticRegression, "fit", lambda self, data: parts.extend(data.rdd.glom().map(len).collect()) or fit(self, data))
+    md.fit_logistic(features.coalesce(1))
+    assert sum(parts) == features.count() and max(parts) <= 301
+
+
+def test_split_ranks_small_parts_of_the_rows(spark, features, monkeypatch):
+    whole = {tuple(r) for r in md.assign_split(features).select("transaction_id", "split").collect()}
+    monkeypatch.setattr(md, "TASK_ROWS", 100, raising=False)
+    split = md.assign_split(features.coalesce(1)).select("transaction_id", "split")
+    parts = split.rdd.glom().map(len).collect()
+    assert sum(parts) == len(whole) and max(parts) <= 200
+    assert {tuple(r) for r in split.collect()} == whole
+
+
 # Evaluation -----------------------------------------------------------------------------
 
 
